@@ -33,6 +33,13 @@ def read_json_logs(spark: SparkSession, path: str, schema: StructType,
     return df
 
 
+# The CSV parser hands an unquoted empty field to Spark as the configured null
+# text and a quoted empty field ("") as the empty text. Spark then nulls any
+# field equal to the null text, so a null text that never occurs in data is
+# what keeps "" as an empty string while empty unquoted fields stay null.
+_UNQUOTED_EMPTY = "\u0000\u0001null\u0001\u0000"
+
+
 def read_csv_logs(spark: SparkSession, path: str, schema: StructType,
                   header: bool = True) -> DataFrame:
     """Scan CSV with a declared schema; headerless files bind by position.
@@ -45,29 +52,36 @@ def read_csv_logs(spark: SparkSession, path: str, schema: StructType,
             .option("header", "true" if header else "false")
             .option("multiLine", "true")
             .option("escape", '"')
-            .option("nullValue", None)
+            .option("nullValue", _UNQUOTED_EMPTY)
             .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("enforceSchema", "true" if not header else "false")
             .option("mode", "FAILFAST")
             .csv(path))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True,
-                single_file: bool = False, mode: str = "errorifexists") -> str:
-    """Write a table in parallel; ``single_file`` funnels it through one task.
+                single_file: bool = False, mode: str = "errorifexists", files: int | None = None) -> str:
+    """Write a table in parallel; ``single_file`` funnels it through one task
+    and ``files`` spreads it round-robin over that many writer tasks.
 
     CSV is written with a header (unless ``header=False``), quotes escaped by
-    doubling, empty strings quoted so they stay distinct from null, and no
-    index column.
+    doubling, empty strings quoted so they stay distinct from null, leading
+    and trailing blanks kept, and no index column.
     """
     if single_file:
         df = df.coalesce(1)
+    elif files:
+        df = df.repartition(files)
     writer = df.write.mode(mode)
     if fmt == "csv":
         (writer.option("header", "true" if header else "false")
          .option("escape", '"')
          .option("quoteAll", "false")
          .option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false")
          .csv(path))
     elif fmt == "json":
         writer.option("ignoreNullFields", "true").json(path)
