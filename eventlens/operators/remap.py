@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import cut_lineage
+
 
 def global_positions(df: DataFrame, order_col: str, out: str = "position") -> DataFrame:
     """0-based position of every row in ascending ``order_col`` order.
@@ -15,9 +17,14 @@ def global_positions(df: DataFrame, order_col: str, out: str = "position") -> Da
     in the upper bits, row index in the lower 33), and each partition is
     shifted by the row counts of the partitions before it. Only one count per
     partition is ever combined.
+
+    The numbered rows are used twice (for the sizes and for the shift), and
+    a recomputation could cut partitions differently, so they are written
+    once as a reliable checkpoint in the shared folder; that also keeps the
+    numbering stable when an executor is lost.
     """
-    ordered = (df.repartitionByRange(F.col(order_col)).sortWithinPartitions(order_col)
-               .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = cut_lineage(df.repartitionByRange(F.col(order_col)).sortWithinPartitions(order_col)
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     local = (ordered.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
