@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from eventlens.operators.remap import global_positions
+from eventlens.session import cut_lineage
 
 DEFAULT_BLOCK_ROWS = 1024
 
@@ -161,6 +162,10 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, vec: str, query_keys, ref_k
     ``distance`` and ``rank`` (1 = nearest).
     """
     query_keys, ref_keys = list(query_keys), list(ref_keys)
+    # The search runs several small jobs over its inputs: materialize them
+    # once so upstream work is not repeated per job.
+    refs = cut_lineage(refs.select(*ref_keys, vec))
+    queries = refs if exclude_self else cut_lineage(queries.select(*query_keys, vec))
     dim = len(refs.select(F.col(vec)).first()[0] or []) if refs.limit(1).count() else 0
     if dim == 0:
         raise ValueError("reference table is empty or has empty vectors")
