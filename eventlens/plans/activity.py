@@ -161,6 +161,14 @@ def playbook_activity(spark: SparkSession, data_dir: str, ids=HOST_EVENT_IDS,
     return activity_counts(good, "host", ids, width, label=None)
 
 
+def playbook_features(spark: SparkSession, data_dir: str, ids=HOST_EVENT_IDS,
+                      width: int = HOST_WINDOW_SECONDS) -> DataFrame:
+    """Unlabelled carried feature table of the playbook capture."""
+    events = playbook_events(read_table(spark, data_dir, "playbook_capture"))
+    good, _ = _kept(events)
+    return entity_features(good, "host", ids, width, label=None, mode="carried")
+
+
 PLAYBOOK_ACTIVITY_SQL = common.activity_sql(f"""
 SELECT {common.seconds_of_day_sql('EventTime')} AS time, host, CAST(EventID AS INTEGER) AS event_id
 FROM playbook_capture

@@ -14,14 +14,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.constants import TARGET_HOSTS, event_columns, ratio_columns
-from eventlens.functions.indicators import with_indicators
+from eventlens.constants import PC1_THRESHOLD, TARGET_HOSTS, event_columns, ratio_columns
+from eventlens.functions.indicators import event_ratios, with_indicators
 from eventlens.models import classifiers, evaluate
 from eventlens.models.novelty import fit_one_class
 from eventlens.models.oversample import smote
+from eventlens.models.pca import principal_axes, project
 from eventlens.models.prepare import column_moments, split, standardize_exprs
 from eventlens.operators.neighbors import knn, majority_vote
-from eventlens.plans.activity import host_features, model_table
+from eventlens.plans.activity import evtx_features, host_features, model_table, playbook_features
 from eventlens.session import cut_lineage, scratch_path
 
 KEYS = ["time", "host", "is_malicious"]
@@ -191,3 +192,57 @@ def one_class_novelty(spark: SparkSession, data_dir: str, nu: float = 0.01, host
     rows = cut_lineage(table.select(*KEYS, F.array(*[z[c] for c in FEATURES]).alias("features")))
     detector = fit_one_class(rows.where(F.col("is_malicious") == 0), "features", len(FEATURES), nu=nu)
     return detector.transform(rows, "features").select(*KEYS, "prediction")
+
+
+# ---------------------------------------------------------------- capture novelty
+
+class CaptureDetector:
+    """Scaler, two principal axes and a one-class detector on the axes,
+    fitted on one unlabelled capture's feature table and reusable on another."""
+
+    def __init__(self, features: DataFrame, nu: float = 0.01, threshold: float = PC1_THRESHOLD):
+        self.threshold = threshold
+        ratios = event_ratios(features, EVENT_FEATURES)
+        self.moments = column_moments(ratios, EVENT_FEATURES)
+        vectors = cut_lineage(self._vectors(ratios))
+        self.axes = principal_axes(vectors, "features", len(EVENT_FEATURES), k=2, centred=True)
+        pcs = cut_lineage(project(vectors, "features", self.axes).select(F.array("pc1", "pc2").alias("pcs")))
+        self.detector = fit_one_class(pcs, "pcs", 2, nu=nu)
+
+    def _vectors(self, ratios: DataFrame) -> DataFrame:
+        z = standardize_exprs(self.moments)
+        return ratios.withColumn("features", F.array(*[z[c] for c in EVENT_FEATURES]))
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        """Adds pc1, pc2, ``component_outlier`` (pc1 above the threshold) and
+        ``novelty`` (+1 inlier, -1 outlier)."""
+        scored = project(self._vectors(event_ratios(features, EVENT_FEATURES)), "features", self.axes)
+        scored = scored.withColumn("pcs", F.array("pc1", "pc2"))
+        flagged = self.detector.transform(scored, "pcs", out="novelty")
+        return (flagged.withColumn("component_outlier", F.col("pc1") > self.threshold)
+                .drop("features", "pcs", "novelty_score"))
+
+
+def _counts_only(features: DataFrame) -> DataFrame:
+    return features.select("time", "host", "total_events", *EVENT_FEATURES)
+
+
+def evtx_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rows of the unlabelled EVTX feature table: one-sided first
+    component outliers and one-class novelties on the two components, with
+    the row's counts, components and both flags."""
+    features = cut_lineage(_counts_only(evtx_features(spark, data_dir)))
+    detector = CaptureDetector(features)
+    scored = detector.transform(features)
+    hits = scored.where(F.col("component_outlier") | (F.col("novelty") == -1))
+    return hits.select("time", "host", "total_events", *EVENT_FEATURES, "pc1", "pc2",
+                       "component_outlier", "novelty")
+
+
+def evtx_capture_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every playbook-capture feature row scored by the scaler, components
+    and detector fitted on the EVTX capture."""
+    detector = CaptureDetector(cut_lineage(_counts_only(evtx_features(spark, data_dir))))
+    second = playbook_features(spark, data_dir)
+    return detector.transform(_counts_only(second)).select(
+        "time", "host", "total_events", "pc1", "pc2", "component_outlier", "novelty")
