@@ -6,64 +6,106 @@ Its dual minimises ``||sum a_i phi_i||^2`` over weights ``0 <= a_i <= 1/(nu
 n)`` summing to 1, which Frank-Wolfe solves with aggregates: starting from
 the mean feature vector, each iteration finds the ``nu``-quantile of the
 scores ``w . phi``, takes the mean ``phi`` of the rows at or below it (the
-best vertex), and moves ``w`` towards it with an exact line search. Each
-iteration is two distributed aggregates; only ``w`` and ``rho`` reach the
-driver. ``rho`` is the final ``nu``-quantile; rows scoring below it are
-outliers (-1), the others inliers (+1).
+best vertex), and moves ``w`` towards it with an exact line search.
+
+Each iteration is two distributed passes. Feature maps and scores are
+computed in NumPy per Arrow batch, partial sums are combined on the
+executors, and only ``w`` and ``rho`` reach the driver. ``rho`` is the final
+``nu``-quantile; rows scoring below it are outliers (-1), others inliers (+1).
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from eventlens.models.kernels import FourierMap
-from eventlens.operators.neighbors import dot
 from eventlens.session import cut_lineage
 
 
+def _score_fn(fmap: FourierMap, w: np.ndarray, vec: str):
+    W, b, scale, w = fmap.W, fmap.b, fmap.scale, np.asarray(w, dtype=np.float64)
+
+    def run(batches):
+        for pdf in batches:
+            X = np.stack(pdf[vec].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, W.shape[1]))
+            yield pd.DataFrame({"_s": (scale * np.cos(X @ W.T + b)) @ w})
+    return run
+
+
+def _partial_fn(fmap: FourierMap, w: np.ndarray, vec: str, threshold: float | None):
+    W, b, scale, w = fmap.W, fmap.b, fmap.scale, np.asarray(w, dtype=np.float64)
+
+    def run(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            X = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+            P = scale * np.cos(X @ W.T + b)
+            if threshold is not None:
+                P = P[P @ w <= threshold]
+            yield pd.DataFrame({"n": [len(P)], "s": [P.sum(axis=0).tolist()]})
+    return run
+
+
+def _mean_phi(df: DataFrame, fmap: FourierMap, w, vec: str, threshold=None) -> np.ndarray:
+    parts = df.mapInPandas(_partial_fn(fmap, w, vec, threshold), "n long, s array<double>")
+    n = parts.agg(F.sum("n")).first()[0] or 0
+    if not n:
+        return np.zeros(fmap.W.shape[0])
+    sums = parts.select(F.posexplode("s").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
+    out = np.zeros(fmap.W.shape[0])
+    for r in sums:
+        out[r["i"]] = r["v"]
+    return out / n
+
+
+def _quantile(df: DataFrame, fmap: FourierMap, w, vec: str, q: float) -> float:
+    scores = df.mapInPandas(_score_fn(fmap, w, vec), "_s double")
+    return float(scores.agg(F.percentile_approx("_s", q, 100000)).first()[0])
+
+
 class OneClassModel:
     def __init__(self, fmap: FourierMap, w: np.ndarray, rho: float):
         self.fmap, self.w, self.rho = fmap, w, rho
 
     def score(self, df: DataFrame, vec: str) -> DataFrame:
-        return df.withColumn("_phi", self.fmap.column(vec)).withColumn(
-            "novelty_score", dot("_phi", self.w)).drop("_phi")
+        W, b, scale, w = self.fmap.W, self.fmap.b, self.fmap.scale, self.w
+
+        @F.pandas_udf(DoubleType())
+        def novelty_score(x: pd.Series) -> pd.Series:
+            if len(x) == 0:
+                return pd.Series([], dtype="float64")
+            X = np.stack(x.to_numpy()).astype(np.float64)
+            return pd.Series((scale * np.cos(X @ W.T + b)) @ w)
+
+        return df.withColumn("novelty_score", novelty_score(F.col(vec)))
 
     def transform(self, df: DataFrame, vec: str, out: str = "prediction") -> DataFrame:
         scored = self.score(df, vec)
         return scored.withColumn(out, F.when(F.col("novelty_score") < self.rho, -1).otherwise(1).cast("int"))
 
 
-def _mean_vector(df: DataFrame, col: str, dim: int, where=None) -> np.ndarray:
-    src = df if where is None else df.where(where)
-    row = src.agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col)[i]).alias(f"s{i}") for i in range(dim)]).first()
-    n = row["n"] or 0
-    return np.array([(row[f"s{i}"] or 0.0) / n for i in range(dim)]) if n else np.zeros(dim)
-
-
 def fit_one_class(df: DataFrame, vec: str, dim: int, nu: float = 0.01, gamma: float | None = None,
                   components: int = 256, iterations: int = 20, seed: int = 0) -> OneClassModel:
     """Fit on the rows of ``df`` (the normal class)."""
+    rows = cut_lineage(df.select(vec))
     if gamma is None:
         # gamma = 1 / (dim * variance of all training values), one pass.
-        s = df.select(F.explode(F.col(vec)).alias("v")).agg(F.var_pop("v")).first()[0] or 0.0
+        s = rows.select(F.explode(F.col(vec)).alias("v")).agg(F.var_pop("v")).first()[0] or 0.0
         gamma = 1.0 / (dim * s) if s > 0 else 1.0
     fmap = FourierMap(dim, gamma, components, seed)
-    # The mapped rows are read by every iteration: materialize them once.
-    phi = cut_lineage(df.select(fmap.column(vec).alias("_phi")))
-    w = _mean_vector(phi, "_phi", components)
+    w = _mean_phi(rows, fmap, np.zeros(components), vec)
     for _ in range(iterations):
-        scored = phi.withColumn("_s", dot("_phi", w))
-        threshold = scored.agg(F.percentile_approx("_s", nu, 100000)).first()[0]
-        vertex = _mean_vector(scored, "_phi", components, F.col("_s") <= threshold)
+        threshold = _quantile(rows, fmap, w, vec, nu)
+        vertex = _mean_phi(rows, fmap, w, vec, threshold)
         direction = w - vertex
         denom = float(direction @ direction)
         if denom <= 0.0:
             break
         step = min(max(float(w @ direction) / denom, 0.0), 1.0)
         w = w - step * direction
-    final = phi.withColumn("_s", dot("_phi", w))
-    rho = final.agg(F.percentile_approx("_s", nu, 100000)).first()[0]
-    return OneClassModel(fmap, w, float(rho))
+    return OneClassModel(fmap, w, _quantile(rows, fmap, w, vec, nu))

@@ -36,11 +36,11 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from eventlens.operators.remap import global_positions
 from eventlens.session import cut_lineage
 
-DEFAULT_BLOCK_ROWS = 1024
+DEFAULT_BLOCK_ROWS = 4096
 
 _PAIR_SCHEMA = StructType([
-    StructField("qid", LongType()), StructField("rid", LongType()),
-    StructField("dist", DoubleType()), StructField("rord", LongType()),
+    StructField("_qid", LongType()), StructField("_rid", LongType()),
+    StructField("dist", DoubleType()), StructField("_dkey", DoubleType()), StructField("_rord", LongType()),
     StructField("qb", IntegerType()), StructField("rb", IntegerType())])
 
 
@@ -100,53 +100,71 @@ def _candidate_pairs(qsum: DataFrame, rsum: DataFrame, qbound: DataFrame | None,
     return pairs.select("qb", "rb").distinct()
 
 
+def tie_key(d2: np.ndarray) -> np.ndarray:
+    """Squared distances with the mantissa rounded to 40 bits: values that
+    differ only by floating-point rounding compare equal, real differences
+    (above about 1e-12 relative) keep their order."""
+    m, e = np.frexp(d2)
+    return np.ldexp(np.round(m * 2.0 ** 40) / 2.0 ** 40, e)
+
+
 def _local_topk(k: int, exclude_self: bool):
+    _tie_key = tie_key
+
     def run(_key, qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        names = [f.name for f in _PAIR_SCHEMA.fields]
+        tie_key = _tie_key
         if qpdf.empty or rpdf.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype="float64" if f.name == "dist" else "int64")
-                                 for f in _PAIR_SCHEMA.fields})
-        rpdf = rpdf.sort_values("rord", kind="stable")
+            return pd.DataFrame({n: pd.Series(dtype="float64" if n == "dist" else "int64") for n in names})
+        rpdf = rpdf.sort_values("_rord", kind="stable")
         Q = np.stack(qpdf["vec"].to_numpy()).astype(np.float64)
         R = np.stack(rpdf["vec"].to_numpy()).astype(np.float64)
-        qids = qpdf["qid"].to_numpy()
-        rids = rpdf["rid"].to_numpy()
-        rord = rpdf["rord"].to_numpy()
+        qids, rids, rord = qpdf["_qid"].to_numpy(), rpdf["_rid"].to_numpy(), rpdf["_rord"].to_numpy()
+        rn = np.einsum("ij,ij->i", R, R)
+        take = min(k, R.shape[0])
         out = []
-        step = max(1, 4_000_000 // max(1, R.shape[0] * R.shape[1]))
-        for s in range(0, Q.shape[0], step):
-            diff = Q[s:s + step, None, :] - R[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
+        for s in range(0, Q.shape[0], 512):
+            q = Q[s:s + 512]
+            qn = np.einsum("ij,ij->i", q, q)
+            # Squared distances by one matrix product; rounding error is at
+            # most a few ulps of |q|^2 + |r|^2, so every reference whose
+            # exact distance can reach the k-th lies within ``tol`` of it.
+            approx = qn[:, None] + rn[None, :] - 2.0 * (q @ R.T)
             if exclude_self:
-                d2[qids[s:s + step, None] == rids[None, :]] = np.inf
-            take = min(k, R.shape[0])
-            # Stable sort on distance keeps the reference order key on ties.
-            idx = np.argsort(d2, axis=1, kind="stable")[:, :take]
-            rows = np.arange(idx.shape[0])[:, None]
-            dist = np.sqrt(d2[rows, idx])
-            keep = np.isfinite(dist)
-            out.append(pd.DataFrame({
-                "qid": np.repeat(qids[s:s + step], take)[keep.ravel()],
-                "rid": rids[idx].ravel()[keep.ravel()],
-                "dist": dist.ravel()[keep.ravel()],
-                "rord": rord[idx].ravel()[keep.ravel()]}))
+                approx[qids[s:s + 512, None] == rids[None, :]] = np.inf
+            kth = np.partition(approx, take - 1, axis=1)[:, take - 1]
+            tol = 1e-9 * (qn + rn.max()) + 1e-12
+            rows, cols = np.nonzero(approx <= (kth + tol)[:, None])
+            diff = q[rows] - R[cols]
+            exact = np.einsum("ij,ij->i", diff, diff)
+            # Distances equal up to rounding noise tie; ties go to the
+            # smaller reference key.
+            dkey = tie_key(exact)
+            order = np.lexsort((rord[cols], dkey, rows))
+            rows, cols, exact, dkey = rows[order], cols[order], exact[order], dkey[order]
+            first = np.searchsorted(rows, rows, side="left")
+            keep = ((np.arange(len(rows)) - first) < take) & np.isfinite(exact)
+            out.append(pd.DataFrame({"_qid": qids[s:s + 512][rows[keep]], "_rid": rids[cols[keep]],
+                                     "dist": np.sqrt(exact[keep]), "_dkey": dkey[keep],
+                                     "_rord": rord[cols[keep]]}))
         res = pd.concat(out, ignore_index=True)
         res["qb"] = int(qpdf["qb"].iloc[0])
         res["rb"] = int(rpdf["rb"].iloc[0])
-        return res[[f.name for f in _PAIR_SCHEMA.fields]]
+        return res[names]
     return run
 
 
 def _compare(qrows: DataFrame, rrows: DataFrame, pairs: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     """Local top k of every query against every reference block paired with
     its block. Both sides are keyed by the (qb, rb) pair and co-grouped."""
-    q = qrows.join(pairs, "qb").select("qb", "rb", "qid", "vec")
-    r = rrows.join(pairs, "rb").select("qb", "rb", "rid", "rord", "vec")
+    q = qrows.join(pairs, "qb").select("qb", "rb", "_qid", "vec")
+    r = rrows.join(pairs, "rb").select("qb", "rb", "_rid", "_rord", "vec")
     return (q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb"))
             .applyInPandas(_local_topk(k, exclude_self), _PAIR_SCHEMA))
 
 
 def _best(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy("dist", "rord")
+    w = Window.partitionBy("_qid").orderBy("_dkey", "_rord")
     # Compared block pairs are disjoint, so each (query, reference) appears once.
     return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
@@ -166,37 +184,42 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, vec: str, query_keys, ref_k
     # once so upstream work is not repeated per job.
     refs = cut_lineage(refs.select(*ref_keys, vec))
     queries = refs if exclude_self else cut_lineage(queries.select(*query_keys, vec))
-    dim = len(refs.select(F.col(vec)).first()[0] or []) if refs.limit(1).count() else 0
+    probe = refs.select(F.size(vec)).first()
+    dim = int(probe[0]) if probe and probe[0] else 0
     if dim == 0:
         raise ValueError("reference table is empty or has empty vectors")
     weights = top_direction(refs, vec, dim)
-    rb = _blocks(refs, vec, ref_keys, weights, block_rows, "rid")
+    rb = _blocks(refs, vec, ref_keys, weights, block_rows, "_rid")
     # Ties in distance go to the smaller reference key: rank the keys.
-    rb = global_positions(rb.withColumn("_key", F.struct(*[F.col(c) for c in ref_keys])), "_key", "rord")
+    rb = global_positions(rb.withColumn("_key", F.struct(*[F.col(c) for c in ref_keys])), "_key", "_rord")
     rb = rb.drop("_key").cache()
-    qb = rb if exclude_self else _blocks(queries, vec, query_keys, weights, block_rows, "qid").cache()
-    rrows = rb.select(F.col("rid"), F.col("rord"), F.col("_blk").alias("rb"), F.col(vec).alias("vec"))
-    qsrc = rb.withColumnRenamed("rid", "qid") if exclude_self else qb
-    qrows = qsrc.select("qid", F.col("_blk").alias("qb"), F.col(vec).alias("vec"))
+    qb = rb if exclude_self else _blocks(queries, vec, query_keys, weights, block_rows, "_qid").cache()
+    rrows = rb.select(F.col("_rid"), F.col("_rord"), F.col("_blk").alias("rb"), F.col(vec).alias("vec"))
+    qsrc = rb.withColumnRenamed("_rid", "_qid") if exclude_self else qb
+    qrows = qsrc.select("_qid", F.col("_blk").alias("qb"), F.col(vec).alias("vec"))
     rsum = _summaries(rb, "rb").cache()
     qsum = _summaries(qsrc, "qb").cache()
-    span = rsum.agg(F.min("rb_lo"), F.max("rb_hi"), F.count(F.lit(1))).first()
+    # Reference blocks tile the projection axis in order; the widest gap
+    # between consecutive blocks is the most a query interval must grow to
+    # meet one.
+    gaps = rsum.withColumn("_gap", F.col("rb_lo") - F.lag("rb_hi").over(Window.orderBy("rb")))
+    span = gaps.agg(F.min("rb_lo"), F.max("rb_hi"), F.count(F.lit(1)), F.max("_gap")).first()
     origin, top, nblocks = float(span[0]), float(span[1]), int(span[2])
+    widest = max(float(span[3] or 0.0), 0.0)
     cells = max(1, nblocks)
     cell = max((top - origin) / cells, 1e-12)
 
-    pass1 = _candidate_pairs(qsum, rsum, None, origin, cell, cells)
-    # A query block whose interval meets no reference block still needs one.
-    nearest = (qsum.select("qb", ((F.col("qb_lo") + F.col("qb_hi")) / 2).alias("_mid"))
-               .withColumn("_cell", F.least(F.greatest(F.floor((F.col("_mid") - origin) / cell), F.lit(0)),
-                                            F.lit(cells - 1)).cast("int")))
-    pass1 = pass1.unionByName(_nearest_blocks(nearest, rsum, origin, cell, cells)).distinct().cache()
+    # Pass 1: each query block meets at least one reference block: its
+    # interval grows by the widest gap and is pulled into the reference span.
+    reach = (qsum.select("qb", F.least(F.col("qb_lo") - widest, F.lit(top)).alias("qb_lo"),
+                         F.greatest(F.col("qb_hi") + widest, F.lit(origin)).alias("qb_hi")))
+    pass1 = _candidate_pairs(reach, rsum, None, origin, cell, cells).cache()
     first = _compare(qrows, rrows, pass1, k, exclude_self).cache()
     found = first
     if exact:
         best1 = _best(first, k)
-        counts = best1.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_r"))
-        per_query = qrows.select("qid", "qb").join(counts, "qid", "left")
+        counts = best1.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_r"))
+        per_query = qrows.select("_qid", "qb").join(counts, "_qid", "left")
         # A query that found fewer than k references must see every block:
         # its bound becomes the whole projection span.
         everything = (top - origin) + 1.0
@@ -206,42 +229,13 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, vec: str, query_keys, ref_k
         pass2 = pass2.join(pass1, ["qb", "rb"], "left_anti")
         found = first.unionByName(_compare(qrows, rrows, pass2, k, exclude_self))
     best = _best(found, k)
-    qkeys = qsrc.select(F.col("qid"), *query_keys)
-    rkeys = rb.select(F.col("rid"), *[F.col(c).alias(f"ref_{c}") for c in ref_keys])
-    return (best.join(qkeys, "qid").join(rkeys, "rid")
+    qkeys = qsrc.select(F.col("_qid"), *query_keys)
+    rkeys = rb.select(F.col("_rid"), *[F.col(c).alias(f"ref_{c}") for c in ref_keys])
+    return (best.join(qkeys, "_qid").join(rkeys, "_rid")
             .select(*query_keys, *[f"ref_{c}" for c in ref_keys],
                     F.col("dist").alias("distance"), F.col("rank").cast("int")))
 
 
-def _has_rows(df: DataFrame) -> bool:
-    return df.limit(1).count() > 0
-
-
-def _nearest_blocks(mids: DataFrame, rsum: DataFrame, origin: float, cell: float, cells: int) -> DataFrame:
-    """For each query block, the reference block whose interval is nearest
-    its midpoint, searched in the surrounding cells (widening by doubling)."""
-    found = None
-    remaining = mids
-    reach = 1
-    while True:
-        window = remaining.select("qb", "_mid", F.explode(F.sequence(
-            F.greatest(F.col("_cell") - reach, F.lit(0)),
-            F.least(F.col("_cell") + reach, F.lit(cells - 1)))).alias("_c"))
-        r = rsum.select("rb", "rb_lo", "rb_hi", F.explode(F.sequence(
-            F.least(F.greatest(F.floor((F.col("rb_lo") - origin) / cell), F.lit(0)), F.lit(cells - 1)).cast("int"),
-            F.least(F.greatest(F.floor((F.col("rb_hi") - origin) / cell), F.lit(0)), F.lit(cells - 1)).cast("int")
-        )).alias("_c"))
-        gap = F.greatest(F.col("rb_lo") - F.col("_mid"), F.col("_mid") - F.col("rb_hi"), F.lit(0.0))
-        hits = window.join(r, "_c").withColumn("_gap", gap)
-        w = Window.partitionBy("qb").orderBy("_gap", "rb")
-        near = hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("qb", "rb")
-        found = near if found is None else found.unionByName(near)
-        remaining = remaining.join(near.select("qb"), "qb", "left_anti")
-        if reach >= cells or not _has_rows(remaining):
-            return found
-        reach = min(cells, reach * 4)
-
-
 def majority_vote(neighbours: DataFrame, keys, label: str = "ref_label") -> DataFrame:
     """Label held by more than half of the neighbours; ties go to 0."""
     votes = neighbours.groupBy(*keys).agg(

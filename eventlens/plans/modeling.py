@@ -10,13 +10,22 @@ from eventlens.models import evaluate
 from eventlens.models.pca import principal_axes, project
 from eventlens.models.prepare import column_moments, min_max_scale, split, standardize, stratified_split
 from eventlens.operators.neighbors import knn, majority_vote
-from eventlens.plans.activity import MODEL_TABLE_SQL, model_table
+from eventlens.plans.activity import MODEL_TABLE_SQL
+from eventlens.plans.activity import model_table as _model_table
+from eventlens.session import cut_lineage
 
 KEYS = ["time", "host", "is_malicious"]
 FEATURES = ratio_columns()
 KNN_SPLIT_TIME = 43200
 
 
+def model_table(spark: SparkSession, data_dir: str, hosts=TARGET_HOSTS) -> DataFrame:
+    """The model table, written once to the checkpoint folder: these jobs
+    read it at least twice (statistics, then the transform), and it is far
+    smaller than the raw logs it is derived from."""
+    return cut_lineage(_model_table(spark, data_dir, hosts))
+
+
 def min_max_scaled_features(spark: SparkSession, data_dir: str, hosts=TARGET_HOSTS) -> DataFrame:
     """Each ratio feature rescaled to [0, 1] over the whole table, 3 places."""
     table = model_table(spark, data_dir, hosts)
@@ -90,7 +99,7 @@ def _hash_unit_sql(seed: int, *cols: str) -> str:
 def train_test_split(spark: SparkSession, data_dir: str, test: float = 0.2, seed: int = 2,
                      hosts=TARGET_HOSTS) -> DataFrame:
     """Reproducible split keeping rows of one (host, second) together."""
-    return split(model_table(spark, data_dir, hosts), ["host", "time"], test, seed).select(*KEYS, "split")
+    return split(_model_table(spark, data_dir, hosts), ["host", "time"], test, seed).select(*KEYS, "split")
 
 
 TRAIN_TEST_SPLIT_SQL = f"""
@@ -118,7 +127,7 @@ SELECT time, host, is_malicious, CASE WHEN pos < round(n * 0.3) THEN 'test' ELSE
 def _fixed_predictions(spark: SparkSession, data_dir: str, hosts=TARGET_HOSTS) -> DataFrame:
     """The fixed test model over the model table: attack when the event-1
     ratio exceeds 0.4."""
-    table = model_table(spark, data_dir, hosts)
+    table = _model_table(spark, data_dir, hosts)
     return table.select(F.col("is_malicious").alias("label"),
                         F.when(F.col("event_1") > 0.4, 1).otherwise(0).alias("prediction"))
 
