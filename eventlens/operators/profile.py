@@ -66,3 +66,20 @@ def distinct_values(df: DataFrame, cols) -> DataFrame:
     cols = list(cols)
     pairs = [x for c in cols for x in (F.lit(c), F.col(c).cast("string"))]
     return df.select(F.stack(F.lit(len(cols)), *pairs).alias("column_name", "value")).distinct()
+
+
+def dedupe(df: DataFrame) -> DataFrame:
+    """Whole-row distinct. Apply after counting, never before: identical
+    events are separate events until their counts are taken."""
+    return df.distinct()
+
+
+def pivot_counts(df: DataFrame, keys, ids, value: str = "total_per_event", event: str = "event_id") -> DataFrame:
+    """One column per event id holding ``sum(value)``, null if absent.
+
+    The id list is given, so Spark plans a conditional aggregate without a
+    job to discover the values; apply :func:`dedupe` first, or tied rows
+    multiply the sums."""
+    ids = list(ids)
+    wide = df.groupBy(*keys).pivot(event, ids).agg(F.sum(value))
+    return wide.select(*keys, *[F.col(str(i)).alias(f"event_{i}") for i in ids])

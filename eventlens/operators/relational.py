@@ -84,8 +84,15 @@ def split_rejects(df: DataFrame, bad, reason: str):
 
 
 def timeline(df: DataFrame, *keys: str) -> DataFrame:
-    """Global ascending sort (range-partitioned, parallel); use at the sink."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    """Global ascending sort (range-partitioned, parallel); use at the sink.
+
+    A hash of the whole row breaks ties, so the range partitioner can split
+    a second that holds a large share of all rows over several tasks; rows
+    with equal keys come out in no particular order.
+    """
+    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
+    ordered = df.select("*", tie).orderBy(*[F.col(k).asc_nulls_first() for k in keys], "_tie")
+    return ordered.drop("_tie")
 
 
 def top_entities(df: DataFrame, key: str, k: int = 20) -> DataFrame:

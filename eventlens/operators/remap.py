@@ -50,16 +50,22 @@ def host_assignment(df: DataFrame, col: str, targets) -> DataFrame:
     return ranked.select("computer", choice.alias("target"))
 
 
+# Largest assignment table (one row per distinct entity) that is broadcast.
+BROADCAST_KEYS = 1_000_000
+
+
 def remap_entities(df: DataFrame, col: str, targets, out: str | None = None) -> DataFrame:
     """Overlay entities on targets: replace ``col`` by its round-robin target.
 
-    The assignment table has one row per distinct entity; AQE turns the join
-    into a broadcast when its measured size is small and otherwise keeps a
-    shuffle join (with skew splitting for a hot entity). Null stays null.
+    The assignment table has one row per distinct entity. It is materialized
+    and counted; up to ``BROADCAST_KEYS`` rows it is broadcast, so a busy
+    entity never meets a skewed shuffle. Beyond that it stays a shuffle join,
+    which AQE splits when one entity dominates. Null stays null.
     """
-    mapping = host_assignment(df, col, targets)
-    joined = df.join(mapping.withColumnRenamed("computer", "_key"),
-                     df[col] == F.col("_key"), "left")
+    mapping = cut_lineage(host_assignment(df, col, targets).withColumnRenamed("computer", "_key"))
+    if mapping.count() <= BROADCAST_KEYS:
+        mapping = F.broadcast(mapping)
+    joined = df.join(mapping, df[col] == F.col("_key"), "left")
     return joined.withColumn(out or col, F.col("target")).drop("_key", "target")
 
 

@@ -112,11 +112,12 @@ def _count_rows(spark: SparkSession, data_dir: str, hosts=TARGET_HOSTS) -> DataF
 
 def train_attack_classifier(spark: SparkSession, data_dir: str, hosts=TARGET_HOSTS,
                             model_path: str | None = None) -> DataFrame:
-    """Fit, save the whole scoring transform, and report held-out quality
-    per class with macro and weighted means."""
+    """Fit, save the whole scoring transform (to ``model_path``, which must
+    not exist yet, or to a fresh folder below the checkpoint root), and
+    report held-out quality per class with macro and weighted means."""
     pipeline, _ = fit_scoring_model(spark, data_dir, hosts=hosts)
     path = model_path or scratch_path(spark, "attack-model")
-    pipeline.write().overwrite().save(path) if model_path else pipeline.save(path)
+    pipeline.save(path)
     rows = split(_count_rows(spark, data_dir, hosts), ["host", "time"], 0.2, 2).where(F.col("split") == "test")
     scored = PipelineModel.load(path).transform(rows)
     return evaluate.class_report(scored.select(F.col("is_malicious").alias("label"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlens.constants import USER_EVENT_IDS, USER_WINDOW_SECONDS, event_columns
 from eventlens.models.prepare import min_max_scale
+from eventlens.operators.profile import dedupe, pivot_counts
+from eventlens.operators.relational import fill_zero, keep_events
 from eventlens.operators.rolling import rolling_counts_by_event
 from eventlens.session import scratch_path
 from eventlens.sources.files import read_csv_logs, write_table
@@ -50,12 +52,10 @@ def user_features_from(activity: DataFrame, ids=USER_EVENT_IDS) -> DataFrame:
     counting, identical rows collapsed, absent ids 0, never carried), then
     add min-max scaled copies."""
     ids = list(ids)
-    kept = activity.where(F.col("event_id").isin(ids)).distinct()
-    cols = [F.coalesce(F.sum(F.when(F.col("event_id") == i, F.col("total_per_event"))), F.lit(0))
-            .cast("bigint").alias(f"event_{i}") for i in ids]
-    wide = kept.groupBy("time", "username", "total_events").agg(*cols)
+    kept = dedupe(keep_events(activity, ids))
+    wide = fill_zero(pivot_counts(kept, ["time", "username", "total_events"], ids), event_columns(ids))
     wide = wide.select(F.col("time").cast("bigint"), "username", F.col("total_events").cast("bigint"),
-                       *event_columns(ids))
+                       *[F.col(c).cast("bigint") for c in event_columns(ids)])
     return min_max_scale(wide, event_columns(ids))
 
 

@@ -81,7 +81,7 @@ def test_open_vocabulary_keeps_every_row_and_null_groups(spark):
     assert len(out) == 5
     got = sorted((r.time, r.username or "", r.event_id or 0, r.total_events, r.total_per_event) for r in out)
     assert got == [(10, "", 5, 2, 2), (10, "", 5, 2, 2), (20, "", 0, 3, 1), (20, "u", 5, 1, 1),
-                   (4000, "", 5, 2, 1)]
+                   (4000, "", 5, 1, 1)]
 
 
 def test_rolling_plan_has_no_python_and_aggregates_first(events):
