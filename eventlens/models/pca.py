@@ -7,25 +7,36 @@ projection is a dot product evaluated on the executors.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def covariance(df: DataFrame, vec: str, dim: int):
-    """(mean, population covariance) of an array column in one pass."""
-    x = [F.col(vec)[i] for i in range(dim)]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x[i]).alias(f"s{i}") for i in range(dim)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(dim) for j in range(i, dim)]
-    row = df.agg(*aggs).first()
-    n = float(row["n"] or 0)
+    """(mean, population covariance) of an array column in one pass.
+
+    Each Arrow batch contributes its row count, sum vector and ``X^T X`` from
+    NumPy; the partial results are summed on the executors by matrix cell,
+    so only ``dim * (dim + 1)`` numbers reach the driver."""
+    width = dim * dim + dim
+
+    def partial(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            X = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+            yield pd.DataFrame({"n": [len(X)], "m": [np.concatenate([X.sum(axis=0), (X.T @ X).ravel()]).tolist()]})
+
+    parts = df.select(vec).mapInPandas(partial, "n long, m array<double>")
+    n = float(parts.agg(F.sum("n")).first()[0] or 0)
     if n == 0:
         return np.zeros(dim), np.zeros((dim, dim))
-    mean = np.array([row[f"s{i}"] or 0.0 for i in range(dim)]) / n
-    cov = np.zeros((dim, dim))
-    for i in range(dim):
-        for j in range(i, dim):
-            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
+    cells = parts.select(F.posexplode("m").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
+    flat = np.zeros(width)
+    for r in cells:
+        flat[r["i"]] = r["v"]
+    mean = flat[:dim] / n
+    cov = flat[dim:].reshape(dim, dim) / n - np.outer(mean, mean)
     return mean, cov
 
 

@@ -10,9 +10,10 @@ lets whole blocks be skipped:
 1. **Pass 1.** Each query block is compared with the reference blocks whose
    projection interval overlaps its own. This gives every query a k-th
    distance bound ``r`` (infinite if it found fewer than k references).
-2. **Pass 2.** A query block with bound ``R`` (the largest ``r`` in it) only
-   needs reference blocks whose interval comes within ``R`` of its own.
-   Those not seen in pass 1 are compared, and the results are merged.
+2. **Pass 2.** A query with bound ``r`` only needs the reference blocks
+   whose interval meets ``[p - r, p + r]``. Those not compared in pass 1 are
+   compared, each receiving only the queries that need it, and the results
+   are merged.
 
 Candidate block pairs come from small per-block summaries joined on a grid of
 projection cells (an equi-join, not a cross join). Each compared block pair
@@ -45,9 +46,13 @@ _PAIR_SCHEMA = StructType([
 
 
 def dot(vec: str, weights) -> F.Column:
-    """Dot product of an array column with a constant vector."""
-    w = F.array(*[F.lit(float(x)) for x in weights])
-    return F.aggregate(F.zip_with(F.col(vec), w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    """Dot product of an array column with a constant vector, as plain
+    arithmetic on the elements (compiled by whole-stage codegen)."""
+    terms = [F.col(vec)[i] * F.lit(float(x)) for i, x in enumerate(weights)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
 
 
 def top_direction(df: DataFrame, vec: str, dim: int) -> np.ndarray:
@@ -163,6 +168,30 @@ def _compare(qrows: DataFrame, rrows: DataFrame, pairs: DataFrame, k: int, exclu
             .applyInPandas(_local_topk(k, exclude_self), _PAIR_SCHEMA))
 
 
+def _query_block_pairs(need: DataFrame, rsum: DataFrame, origin: float, cell: float, cells: int) -> DataFrame:
+    """(query, query block, reference block) for every reference block whose
+    interval meets the query's ``[lo, hi]``; an equi-join on cells."""
+    def cell_of(x):
+        return F.least(F.greatest(F.floor((x - origin) / cell), F.lit(0)), F.lit(cells - 1)).cast("int")
+
+    q = need.select("_qid", "qb", "lo", "hi", F.explode(F.sequence(cell_of(F.col("lo")), cell_of(F.col("hi"))))
+                    .alias("_cell"))
+    r = rsum.select("rb", "rb_lo", "rb_hi",
+                    F.explode(F.sequence(cell_of(F.col("rb_lo")), cell_of(F.col("rb_hi")))).alias("_cell"))
+    hits = q.join(r, "_cell").where((F.col("rb_lo") <= F.col("hi")) & (F.col("rb_hi") >= F.col("lo")))
+    return hits.select("_qid", "qb", "rb").distinct()
+
+
+def _compare_wanted(qrows: DataFrame, rrows: DataFrame, wanted: DataFrame, k: int,
+                    exclude_self: bool) -> DataFrame:
+    """Like :func:`_compare`, but each query goes only to the reference
+    blocks it needs."""
+    q = qrows.join(wanted.select("_qid", "rb"), "_qid").select("qb", "rb", "_qid", "vec")
+    r = rrows.join(wanted.select("qb", "rb").distinct(), "rb").select("qb", "rb", "_rid", "_rord", "vec")
+    return (q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb"))
+            .applyInPandas(_local_topk(k, exclude_self), _PAIR_SCHEMA))
+
+
 def _best(cands: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("_qid").orderBy("_dkey", "_rord")
     # Compared block pairs are disjoint, so each (query, reference) appears once.
@@ -217,17 +246,16 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, vec: str, query_keys, ref_k
     first = _compare(qrows, rrows, pass1, k, exclude_self).cache()
     found = first
     if exact:
+        # Pass 2, per query: a query whose k-th distance so far is r needs
+        # only the reference blocks whose interval meets [p - r, p + r].
         best1 = _best(first, k)
         counts = best1.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_r"))
-        per_query = qrows.select("_qid", "qb").join(counts, "_qid", "left")
-        # A query that found fewer than k references must see every block:
-        # its bound becomes the whole projection span.
         everything = (top - origin) + 1.0
         radius = F.when(F.coalesce(F.col("_n"), F.lit(0)) < k, F.lit(everything)).otherwise(F.col("_r"))
-        bounds = per_query.groupBy("qb").agg(F.max(radius).alias("bound"))
-        pass2 = _candidate_pairs(qsum, rsum, bounds, origin, cell, cells)
-        pass2 = pass2.join(pass1, ["qb", "rb"], "left_anti")
-        found = first.unionByName(_compare(qrows, rrows, pass2, k, exclude_self))
+        need = (qsrc.select("_qid", F.col("_blk").alias("qb"), "_p").join(counts, "_qid", "left")
+                .select("_qid", "qb", (F.col("_p") - radius).alias("lo"), (F.col("_p") + radius).alias("hi")))
+        wanted = _query_block_pairs(need, rsum, origin, cell, cells).join(pass1, ["qb", "rb"], "left_anti")
+        found = first.unionByName(_compare_wanted(qrows, rrows, wanted, k, exclude_self))
     best = _best(found, k)
     qkeys = qsrc.select(F.col("_qid"), *query_keys)
     rkeys = rb.select(F.col("_rid"), *[F.col(c).alias(f"ref_{c}") for c in ref_keys])
