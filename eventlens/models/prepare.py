@@ -80,17 +80,19 @@ def standardizer_stage(moments: dict, prefix: str = "z_") -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
 
 
-def _unit_hash(seed: int, *cols) -> F.Column:
-    """A uniform number in [0, 1) from the seed and key values only, so the
-    outcome ignores partitioning, order and every other row."""
-    key = F.concat_ws("\u0001", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
+def unit_hash(seed: int, *cols) -> F.Column:
+    """A uniform number in [0, 1) from the seed and key values only (column
+    names or Columns), so the outcome ignores partitioning, order and every
+    other row."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in cols]
+    key = F.concat_ws("\u0001", F.lit(str(seed)), *[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in cols])
     h = F.conv(F.substring(F.sha2(key, 256), 1, 13), 16, 10).cast("double")
     return h / float(16 ** 13)
 
 
 def split(df: DataFrame, keys, test: float = 0.2, seed: int = 2, out: str = "split") -> DataFrame:
     """Seeded train/test split: rows with equal ``keys`` share a side."""
-    u = _unit_hash(seed, *keys)
+    u = unit_hash(seed, *keys)
     return df.withColumn(out, F.when(u < test, F.lit("test")).otherwise(F.lit("train")))
 
 
@@ -104,7 +106,7 @@ def stratified_split(df: DataFrame, keys, label: str, test: float = 0.3, seed: i
     bucket's starting offset, and rows are ranked only inside their bucket.
     The first ``round(test * n)`` rows of each label go to test.
     """
-    u = _unit_hash(seed, *keys)
+    u = unit_hash(seed, *keys)
     staged = df.withColumn("_u", u).withColumn("_bk", F.floor(F.col("_u") * buckets).cast("int"))
     sizes = staged.groupBy(label, "_bk").agg(F.count(F.lit(1)).alias("_sz"))
     per_label = Window.partitionBy(label)

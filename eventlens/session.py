@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Times are wall-clock UTC, ANSI mode
@@ -63,6 +64,13 @@ def cut_lineage(df):
     """Materialize a DataFrame in the shared checkpoint folder.
 
     Reliable checkpoints survive executor loss, unlike local checkpoints.
+    Writing a checkpoint runs the plan a second time after the action that
+    triggers it, so the rows are persisted around the write: the plan runs
+    once and both passes see the same rows.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
