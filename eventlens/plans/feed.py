@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.constants import HOST_EVENT_IDS, HOST_WINDOW_SECONDS, TARGET_HOSTS, event_columns
 from eventlens.models.scoring import score, threshold_model
+from eventlens.session import cut_lineage
 from eventlens.plans.activity import HOST_FEATURES_SQL, host_features
 from eventlens.sources.tables import read_table
 from eventlens.streaming.messages import alerts_from, decode_messages, encode_messages
@@ -68,6 +69,10 @@ WHERE reject_reason IS NULL AND CAST(event_1 AS DOUBLE) / total_events > 0.4
 """
 
 
+# Largest keyed-alert table (two rows per alert) that is broadcast.
+BROADCAST_ALERTS = 2_000_000
+
+
 def alert_source_events(spark: SparkSession, data_dir: str, width: int = HOST_WINDOW_SECONDS,
                         model=None) -> DataFrame:
     """Benign host-log events of each alert's host inside its trailing window.
@@ -76,12 +81,18 @@ def alert_source_events(spark: SparkSession, data_dir: str, width: int = HOST_WI
     window-sized time bucket); an alert's window spans at most two buckets,
     so each alert is copied to those two and matched rows are filtered to the
     exact range. Rows stay whole and no pair outside a bucket is formed.
+    The keyed alerts are materialized and counted: up to
+    ``BROADCAST_ALERTS`` they are broadcast, so the host log is filtered
+    where it lies and never shuffled; beyond that both sides shuffle on
+    (host, bucket).
     """
     alerts = batch_alerts(spark, data_dir, model).select(
         F.col("time").alias("alert_time"), F.col("host")).distinct()
     first = F.floor((F.col("alert_time") - width) / width)
     last = F.floor(F.col("alert_time") / width)
-    keyed = alerts.select("alert_time", "host", F.explode(F.sequence(first, last)).alias("_b"))
+    keyed = cut_lineage(alerts.select("alert_time", "host", F.explode(F.sequence(first, last)).alias("_b")))
+    if keyed.count() <= BROADCAST_ALERTS:
+        keyed = F.broadcast(keyed)
     log = read_table(spark, data_dir, "host_log").select(
         F.col("LogHost").alias("host"), F.col("Time").alias("time"), F.col("EventID").alias("event_id"),
         F.col("UserName").alias("username")).where(F.col("host").isNotNull())

@@ -46,7 +46,10 @@ class Prepared:
             return df.select(*KEYS, F.array(*[z[c] for c in self.features]).alias("features"))
 
         self.test = cut_lineage(vectors(table.where(F.col("split") == "test")))
-        self.train = cut_lineage(smote(vectors(train), KEYS, "is_malicious", "features", k=5, seed=0))
+        # MLlib samples (bagging, split candidates) per partition with a
+        # seed, so a fixed partitioning and order keeps fits repeatable.
+        grown = smote(vectors(train), KEYS, "is_malicious", "features", k=5, seed=0)
+        self.train = cut_lineage(grown.repartition("sample_id").sortWithinPartitions("sample_id"))
         self.rows = self.train.count()
 
 

@@ -39,7 +39,8 @@ def build_session(master: str | None = None, app: str = "eventlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and spilled tables.
 
-    Read from the running context first, then from ``spark.checkpoint.dir``.
+    Read from the running context first, then from ``spark.checkpoint.dir``,
+    and only when neither names one, a folder below the SQL warehouse.
     Jobs that must cut lineage or round-trip files write below it, so the
     data lands on storage every executor can reach.
     """
@@ -48,11 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    if not configured:
+        # No folder named: fall back to the warehouse, which a cluster keeps
+        # on storage shared by every executor.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/eventlens-checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
