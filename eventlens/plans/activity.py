@@ -1,8 +1,8 @@
 """Rolling-count and feature-table jobs over the host log and attack captures.
 
-Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame; the
-``write_*`` helpers persist results. Rejected rows (null time or host) are
-available from the matching ``*_rejects`` function.
+Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame;
+:mod:`eventlens.plans.run` writes results. Rejected rows (null time or host)
+are available from the matching ``*_rejects`` function.
 """
 
 from __future__ import annotations

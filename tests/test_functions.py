@@ -60,3 +60,16 @@ def test_indicators_and_ratios(spark):
     row = event_ratios(with_indicators(df), ["event_1", "total_authN_events", "hash_attack", "phishing"]).first()
     assert (row.total_authN_events, row.hash_attack, row.phishing) == (1.25, 0.75, 0.25)
     assert row.event_1 == 0.25
+
+
+def test_runner_writes_result_and_rejects(spark, tmp_path):
+    from eventlens.plans import run
+    from conftest import sf_dir
+    out = str(tmp_path / "activity")
+    run.JOBS["host_activity"](spark, sf_dir("sf0.001"), out)
+    assert spark.read.parquet(f"{out}/result").count() > 0
+    assert "reject_reason" in spark.read.parquet(f"{out}/rejects").columns
+    csv_out = str(tmp_path / "users")
+    run.JOBS["user_activity"](spark, sf_dir("sf0.001"), csv_out)
+    first = open(next((tmp_path / "users" / "result").glob("part-*.csv"))).readline()
+    assert not first.startswith("time,")
