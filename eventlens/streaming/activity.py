@@ -37,7 +37,7 @@ STATE = StructType([StructField("cells", BinaryType()), StructField("version", L
 _CELL_COLUMNS = ["time", "event_id", "is_malicious", "owned", "n"]
 
 
-def _updater(width: int):
+def _updater(width: int, bucket_seconds: int, bounded: bool):
     # Everything the function uses is local, so it ships to the Python
     # workers by value and needs no package installed there.
     columns = list(_CELL_COLUMNS)
@@ -52,7 +52,11 @@ def _updater(width: int):
         return pd.DataFrame({c: data[c] for c in columns})
 
     def update(key, batches, state):
-        host, _bucket = key
+        host, bucket = key
+        if state.hasTimedOut:
+            # The watermark passed the end of this bucket: no row can reach it.
+            state.remove()
+            return iter([])
         new = pd.concat(list(batches), ignore_index=True)
         version = 0
         cells = pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
@@ -65,6 +69,11 @@ def _updater(width: int):
                  .groupby(["time", "event_id", "is_malicious", "owned"], as_index=False)["n"].sum())
         version += 1
         state.update((_pack(cells), version))
+        if bounded:
+            # Rows of this bucket (and the copies it receives) are timed before
+            # its end; once the watermark passes that, the state can go.
+            end_ms = int((bucket + 1) * bucket_seconds * 1000)
+            state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
         # Output rows touched: owned cells whose window [t - width, t] holds
         # a second that changed in this batch.
         changed = np.unique(new["time"].to_numpy())
@@ -98,9 +107,16 @@ def _updater(width: int):
 
 
 def activity_updates(events: DataFrame, ids=HOST_EVENT_IDS, width: int = HOST_WINDOW_SECONDS,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     max_lateness_seconds: int | None = None) -> DataFrame:
     """Versioned trailing-count rows from a (streaming) canonical event
-    DataFrame (time, host, event_id, is_malicious)."""
+    DataFrame (time, host, event_id, is_malicious).
+
+    By default no row is ever dropped and state is kept for every bucket.
+    With ``max_lateness_seconds`` the stream promises that rows arrive at
+    most that late: an event-time watermark trails the latest time by that
+    much, rows behind it are dropped by Spark, and each bucket's state is
+    removed once the watermark passes the bucket's end."""
     if bucket_seconds < width:
         raise ValueError("bucket_seconds must be at least the window width")
     kept = events.where(F.col("event_id").isin(list(ids)) & F.col("time").isNotNull() & F.col("host").isNotNull())
@@ -111,8 +127,14 @@ def activity_updates(events: DataFrame, ids=HOST_EVENT_IDS, width: int = HOST_WI
     routed = routed.select(F.col("time").cast("bigint"), "host", F.col("event_id").cast("bigint"),
                            F.col("is_malicious").cast("bigint"), F.col("bucket").cast("bigint"),
                            F.when(F.col("_copy") == 0, 1).otherwise(0).cast("bigint").alias("owned"))
+    bounded = max_lateness_seconds is not None
+    timeout = GroupStateTimeout.NoTimeout
+    if bounded:
+        routed = (routed.withColumn("event_ts", F.timestamp_seconds("time"))
+                  .withWatermark("event_ts", f"{int(max_lateness_seconds)} seconds"))
+        timeout = GroupStateTimeout.EventTimeTimeout
     return routed.groupBy("host", "bucket").applyInPandasWithState(
-        _updater(width), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+        _updater(width, bucket_seconds, bounded), OUTPUT, STATE, "append", timeout)
 
 
 def host_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -130,8 +152,8 @@ def host_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def start_activity_stream(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                          processing_time: str | None = None):
-    updates = activity_updates(events)
+                          processing_time: str | None = None, max_lateness_seconds: int | None = None):
+    updates = activity_updates(events, max_lateness_seconds=max_lateness_seconds)
     writer = (updates.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

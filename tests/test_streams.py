@@ -60,3 +60,15 @@ def test_activity_stream_with_late_rows_and_restart(spark):
     start_activity_stream(host_log_stream(spark, src, max_files_per_trigger=1), f"{work}/sink",
                           f"{work}/ck").awaitTermination()
     _same(latest_activity(spark, f"{work}/sink"), activity.all_host_activity(spark, data))
+
+
+def test_activity_stream_with_lateness_bound(spark):
+    data = sf_dir("sf0.01")
+    src = tempfile.mkdtemp(prefix="log-src-")
+    work = tempfile.mkdtemp(prefix="log-run-")
+    _split_table(f"{data}/host_log.parquet", src, 4, lambda i: f"part-{i}.parquet")
+    # Rows arrive at most six hours late: a seven-hour bound drops nothing,
+    # while six-hour buckets already expire behind the watermark.
+    start_activity_stream(host_log_stream(spark, src, max_files_per_trigger=1), f"{work}/sink",
+                          f"{work}/ck", max_lateness_seconds=25200).awaitTermination()
+    _same(latest_activity(spark, f"{work}/sink"), activity.all_host_activity(spark, data))
