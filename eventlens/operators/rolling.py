@@ -70,8 +70,9 @@ def second_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS,
 
     Columns: entity keys, ``time``, ``_n`` (all watched events), ``_n1..`` one
     count per id in vocabulary order, and ``_keys``: the set of
-    (position of id, label) pairs present. Rows with a null time, entity or
-    id, or an unwatched id, are not counted.
+    (position of id, label) pairs present. Labels are 0 or 1 (null counts
+    as 0). Rows with a null time, entity or id, or an unwatched id, are not
+    counted.
     """
     keys = _as_list(entity)
     ids = list(ids)
@@ -80,11 +81,27 @@ def second_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS,
     for k in keys:
         watched = watched.where(F.col(k).isNotNull())
     pos = F.array_position(vocab, F.col(event)).cast("int")
-    pair = F.struct(pos.alias("i"), (F.col(label) if label else F.lit(None).cast("int")).alias("label"))
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.count_if(F.col(event) == i).alias(f"_n{k}") for k, i in enumerate(ids)]
-    aggs.append(F.collect_set(pair).alias("_keys"))
-    return watched.groupBy(*keys, time).agg(*aggs)
+    if len(ids) <= 32:
+        # Binary labels and at most 32 ids: the (id, label) pairs present fit
+        # one 64-bit mask, so the aggregate keeps fixed-width buffers and
+        # stays a code-generated hash aggregate.
+        lab = F.coalesce(F.col(label), F.lit(0)) if label else F.lit(0)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ((pos - 1) * 2 + lab).cast("int"))
+        aggs.append(F.bit_or(bit).alias("_mask"))
+    else:
+        pair = F.struct(pos.alias("i"), (F.col(label) if label else F.lit(None).cast("int")).alias("label"))
+        aggs.append(F.collect_set(pair).alias("_keys"))
+    prof = watched.groupBy(*keys, time).agg(*aggs)
+    if len(ids) <= 32:
+        bits = F.filter(F.sequence(F.lit(0), F.lit(2 * len(ids) - 1)),
+                        lambda b: F.call_function("shiftright", F.col("_mask"), b).bitwiseAND(F.lit(1)) == 1)
+        none = F.lit(None).cast("int")
+        prof = prof.withColumn("_keys", F.transform(bits, lambda b: F.struct(
+            (F.floor(b / 2) + 1).cast("int").alias("i"),
+            (b % 2).cast("int").alias("label") if label else none.alias("label")))).drop("_mask")
+    return prof
 
 
 def rolling_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS, width: int = HOST_WINDOW_SECONDS,
