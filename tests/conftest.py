@@ -1,19 +1,10 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 from eventlens.session import RECOMMENDED_CONF
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (required, no default)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+from helpers import sf_dir
 
 
 @pytest.fixture(scope="session")

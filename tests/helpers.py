@@ -1,10 +1,20 @@
 """Comparison helpers: Spark results against DuckDB reference SQL."""
 
 import math
+import os
 
 import duckdb
 import pandas as pd
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd (required, no default)."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def sf_dir(scale: str) -> str:
+    return os.path.join(data_root(), scale)
+
+
 TABLES = ("host_log", "evtx_export", "playbook_capture", "apt_capture", "feature_feed")
 
 

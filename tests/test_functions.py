@@ -64,7 +64,7 @@ def test_indicators_and_ratios(spark):
 
 def test_runner_writes_result_and_rejects(spark, tmp_path):
     from eventlens.plans import run
-    from conftest import sf_dir
+    from helpers import sf_dir
     out = str(tmp_path / "activity")
     run.JOBS["host_activity"](spark, sf_dir("sf0.001"), out)
     assert spark.read.parquet(f"{out}/result").count() > 0

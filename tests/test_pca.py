@@ -4,7 +4,7 @@ import numpy as np
 
 from eventlens.plans import modeling
 from helpers import duck
-from conftest import sf_dir
+from helpers import sf_dir
 
 
 def test_feature_pca_matches_numpy(spark):

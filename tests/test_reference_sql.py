@@ -8,7 +8,7 @@ import pytest
 
 from eventlens.plans import activity, feed, modeling, profiling, timeline, users
 from helpers import assert_same_rows
-from conftest import sf_dir
+from helpers import sf_dir
 
 CASES = [
     (activity.host_activity, activity.HOST_ACTIVITY_SQL),

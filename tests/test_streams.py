@@ -9,7 +9,7 @@ from eventlens.plans import activity, feed
 from eventlens.streaming.activity import host_log_stream, latest_activity, start_activity_stream
 from eventlens.streaming.feed import read_alerts, read_messages, start_alert_stream
 from helpers import rows_of
-from conftest import sf_dir
+from helpers import sf_dir
 
 
 def _split_table(src, folder, parts, names):

@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from eventlens.plans import training
-from conftest import sf_dir
+from helpers import sf_dir
 
 
 @pytest.fixture(scope="module")
