@@ -83,8 +83,8 @@ def second_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS,
     pos = F.array_position(vocab, F.col(event)).cast("int")
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.count_if(F.col(event) == i).alias(f"_n{k}") for k, i in enumerate(ids)]
-    if len(ids) <= 32:
-        # Binary labels and at most 32 ids: the (id, label) pairs present fit
+    if len(ids) <= 31:
+        # Binary labels and at most 31 ids: the (id, label) pairs present fit
         # one 64-bit mask, so the aggregate keeps fixed-width buffers and
         # stays a code-generated hash aggregate.
         lab = F.coalesce(F.col(label), F.lit(0)) if label else F.lit(0)
@@ -94,16 +94,28 @@ def second_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS,
         pair = F.struct(pos.alias("i"), (F.col(label) if label else F.lit(None).cast("int")).alias("label"))
         aggs.append(F.collect_set(pair).alias("_keys"))
     prof = watched.groupBy(*keys, time).agg(*aggs)
-    if len(ids) <= 32:
-        bits = F.filter(F.sequence(F.lit(0), F.lit(2 * len(ids) - 1)),
-                        lambda b: F.call_function("shiftright", F.col("_mask"), b).bitwiseAND(F.lit(1)) == 1)
-        none = F.lit(None).cast("int")
-        prof = prof.withColumn("_keys", F.transform(bits, lambda b: F.struct(
-            (F.floor(b / 2) + 1).cast("int").alias("i"),
-            (b % 2).cast("int").alias("label") if label else none.alias("label")))).drop("_mask")
+    if len(ids) <= 31:
+        # Decode the mask with plain expressions (no lambdas): one optional
+        # struct per bit, nulls compacted away.
+        pairs = [F.when(F.col("_mask").bitwiseAND(F.lit(1 << b)) != 0,
+                        F.struct(F.lit(b // 2 + 1).alias("i"),
+                                 (F.lit(b % 2) if label else F.lit(None)).cast("int").alias("label")))
+                 for b in range(2 * len(ids))]
+        prof = prof.withColumn("_keys", F.array_compact(F.array(*pairs)))
     return prof
 
 
+def labels_present(prof: DataFrame) -> Column:
+    """Distinct labels of a profile row, from the mask when it has one."""
+    if "_mask" in prof.columns:
+        mask = F.col("_mask")
+        even = sum(1 << (2 * i) for i in range(31))
+        odd = sum(1 << (2 * i + 1) for i in range(31))
+        return F.array_compact(F.array(F.when(mask.bitwiseAND(F.lit(even)) != 0, F.lit(0)),
+                                       F.when(mask.bitwiseAND(F.lit(odd)) != 0, F.lit(1))))
+    return F.array_distinct(F.transform(F.col("_keys"), lambda k: k["label"].cast("int")))
+
+
 def rolling_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS, width: int = HOST_WINDOW_SECONDS,
                     label: str | None = "is_malicious", carried: bool = True, time: str = "time",
                     event: str = "event_id", bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -183,8 +195,7 @@ def entity_features(events: DataFrame, entity: str = "host", ids=HOST_EVENT_IDS,
     head = [F.col(time).cast("bigint").alias("time"), F.col(entity),
             F.col("_x").cast("bigint").alias("total_events")]
     if label:
-        labels = F.array_distinct(F.transform(F.col("_keys"), lambda k: k["label"].cast("int")))
-        return prof.select(*head, F.explode(labels).alias(label), *feats)
+        return prof.select(*head, F.explode(labels_present(prof)).alias(label), *feats)
     return prof.select(*head, *feats)
 
 

@@ -15,7 +15,7 @@ from eventlens.constants import (HOST_EVENT_IDS, HOST_WINDOW_SECONDS, TARGET_HOS
 from eventlens.functions.indicators import event_ratios, with_indicators
 from eventlens.operators.relational import merge_sources, split_rejects
 from eventlens.operators.remap import host_assignment
-from eventlens.operators.rolling import activity_counts, entity_features, rolling_profile
+from eventlens.operators.rolling import activity_counts, entity_features, labels_present, rolling_profile
 from eventlens.plans import common
 from eventlens.sources.canonical import (evtx_events, evtx_unlabelled_events, host_log_events,
                                          playbook_events)
@@ -207,8 +207,7 @@ def stale_feature_rows(spark: SparkSession, data_dir: str, hosts=TARGET_HOSTS) -
     for k in range(n):
         differs = differs | (F.col(f"_c{k}") != F.col(f"_x{k}"))
     carried_sum = sum(F.col(f"_c{k}") for k in range(n))
-    labels = F.array_distinct(F.transform(F.col("_keys"), lambda k: k["label"]))
-    rows = prof.select("host", F.explode(labels).alias("is_malicious"), differs.alias("_stale"),
+    rows = prof.select("host", F.explode(labels_present(prof)).alias("is_malicious"), differs.alias("_stale"),
                        F.try_divide(carried_sum.cast("double"), F.col("_x").cast("double")).alias("_ratio"))
     return (rows.groupBy("host")
             .agg(F.count(F.lit(1)).cast("bigint").alias("feature_rows"),
