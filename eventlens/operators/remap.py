@@ -57,12 +57,13 @@ BROADCAST_KEYS = 1_000_000
 def remap_entities(df: DataFrame, col: str, targets, out: str | None = None) -> DataFrame:
     """Overlay entities on targets: replace ``col`` by its round-robin target.
 
-    The assignment table has one row per distinct entity. It is materialized
-    and counted; up to ``BROADCAST_KEYS`` rows it is broadcast, so a busy
-    entity never meets a skewed shuffle. Beyond that it stays a shuffle join,
-    which AQE splits when one entity dominates. Null stays null.
+    The assignment table has one row per distinct entity and derives from
+    checkpointed positions, so counting it is cheap; up to ``BROADCAST_KEYS``
+    rows it is broadcast, so a busy entity never meets a skewed shuffle.
+    Beyond that it stays a shuffle join, which AQE splits when one entity
+    dominates. Null stays null.
     """
-    mapping = cut_lineage(host_assignment(df, col, targets).withColumnRenamed("computer", "_key"))
+    mapping = host_assignment(df, col, targets).withColumnRenamed("computer", "_key")
     if mapping.count() <= BROADCAST_KEYS:
         mapping = F.broadcast(mapping)
     joined = df.join(mapping, df[col] == F.col("_key"), "left")
