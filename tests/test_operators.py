@@ -1,6 +1,5 @@
 """Row-level windows, relational helpers and profiles on small built rows."""
 
-
 from eventlens.operators.profile import distinct_values, event_coverage, frequencies, null_profile, pivot_counts
 from eventlens.operators.relational import (align_features, conform, drop_incomplete, fill_zero,
                                             keep_entities, keep_events, merge_sources, split_rejects)
