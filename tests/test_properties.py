@@ -59,6 +59,8 @@ def test_relational_plans_stay_parallel_and_in_the_jvm(spark, small_dir):
         assert "BatchEvalPython" not in plan, job.__name__
         lines = plan.splitlines()
         for i, line in enumerate(lines):
-            # One task may only ever combine per-partition partial results.
+            # One task may only ever combine per-partition results: partial
+            # aggregates, or row counts keyed by partition id.
             if "Exchange SinglePartition" in line:
-                assert "partial_" in lines[i + 1], (job.__name__, lines[i + 1])
+                below = lines[i + 1]
+                assert "partial_" in below or "keys=[_pid" in below, (job.__name__, below)
