@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.constants import HOST_EVENT_IDS, PC1_THRESHOLD, TARGET_HOSTS, ratio_columns
+from eventlens.constants import PC1_THRESHOLD, TARGET_HOSTS, ratio_columns
 from eventlens.models import evaluate
 from eventlens.models.pca import principal_axes, project
-from eventlens.models.prepare import column_moments, min_max_scale, split, standardize, stratified_split
+from eventlens.models.prepare import min_max_scale, split, standardize, stratified_split
 from eventlens.operators.neighbors import knn, majority_vote
 from eventlens.plans.activity import MODEL_TABLE_SQL
 from eventlens.plans.activity import model_table as _model_table

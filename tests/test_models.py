@@ -1,7 +1,6 @@
 """Preparation, metrics, neighbours, oversampling and novelty detection."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from eventlens.models import evaluate
