@@ -8,8 +8,10 @@ over several blocks. For two rows, ``|p(x) - p(y)| <= ||x - y||``, which
 lets whole blocks be skipped:
 
 1. **Pass 1.** Each query block is compared with the reference blocks whose
-   projection interval overlaps its own. This gives every query a k-th
-   distance bound ``r`` (infinite if it found fewer than k references).
+   projection interval overlaps its own, widened by the largest gap between
+   consecutive reference blocks so that at least one is met. This gives
+   every query a k-th distance bound ``r`` (the whole span if it found fewer
+   than k references).
 2. **Pass 2.** A query with bound ``r`` only needs the reference blocks
    whose interval meets ``[p - r, p + r]``. Those not compared in pass 1 are
    compared, each receiving only the queries that need it, and the results
@@ -20,8 +22,8 @@ projection cells (an equi-join, not a cross join). Each compared block pair
 runs in one task through ``cogroup().applyInPandas``, which computes the
 distances with NumPy and emits only the local top k per query; the global top
 k per query is then a window over at most ``k`` rows per compared block.
-Ties in distance are broken by the reference's order key, ascending.
-The approximate variant stops after pass 1.
+Distances equal up to floating-point rounding count as ties, which go to the
+smaller reference key. The approximate variant stops after pass 1.
 """
 
 from __future__ import annotations
