@@ -6,9 +6,10 @@ so events in the same second see each other and repeated rows all count.
 Plan, chosen for very large logs with a few very busy hosts:
 
 1. **Per-second profile.** One hash aggregate per (entity, second) gives the
-   total, one conditional count per watched id, and the set of (id, label)
-   pairs that occurred. Partial aggregation runs map-side, so a host that
-   holds a third of all rows still ships at most one row per active second.
+   total, one conditional count per watched id, and a 64-bit mask of the
+   (id, label) pairs that occurred, all fixed-width buffers in generated
+   code. Partial aggregation runs map-side, so a host that holds a third of
+   all rows still ships at most one row per active second.
 2. **Running sums, not sliding frames.** A count over ``[t-w, t]`` is the
    running sum up to ``t`` minus the running sum up to ``t-w-1``. Spark
    evaluates both growing frames incrementally, where a sliding frame would
