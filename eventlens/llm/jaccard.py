@@ -9,12 +9,13 @@ least the threshold. The join finds every link without comparing all pairs:
    are exchanged, packed into arrays per bucket of shingle hashes.
 3. Classes that share such a shingle are candidates if their sizes (length
    filter) and the shingle's places in both sets (positional filter) still allow
-   a link, and so do the counts of the remaining shingles in 128 parts of the
+   a link, and so do the counts of the remaining shingles in 64 parts of the
    hash range (suffix filter).
 4. Each candidate pair is compared once, on whole texts.
 
 A shingle that very many classes share would give all pairs among them. Such a
-group is first linked sparsely, to neighbours in size and to one centre. Only
+group is first linked sparsely: to neighbours in size, to one centre, and then to
+a few random members. Only
 pairs that are still in different components afterwards are compared as well,
 so no link between components is lost and a large group of copies costs about
 as many comparisons as it has members.
@@ -40,9 +41,12 @@ SHINGLE_WORDS = 5
 #: A link needs 100 x shared shingles >= PERCENT x shingles of both together.
 PERCENT = 80
 COUNTER_BITS = 18
-PARTS = 128
+PARTS = 64
+_MOST = (1 << 16) - 1
 #: Classes that share a shingle are paired completely up to this number, sparsely beyond.
 SMALL_GROUP = 16
+#: Random members that stand for a group in the sparse round.
+SPOKESMEN = 8
 #: Texts that are compared with one centre in one task.
 COMPARED_AT_ONCE = 256
 
@@ -71,7 +75,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s in shingle_sets(Texts.of(batch.column(1)[start:end])):
                 size.append(len(s))
                 name.append(_class_of(s))
-                parts.append(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=PARTS).astype("<u4").tobytes())
+                parts.append(np.minimum(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=PARTS), _MOST).astype("<u2").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[start:end], pa.array(size, pa.int64()), pa.array(name, pa.int64()), pa.array(parts, pa.binary())],
                 ["id", "size", "class", "parts"],
@@ -178,8 +182,8 @@ def _candidates(table: pa.Table) -> pa.Table:
 def _suffix_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u4").reshape(-1, PARTS).astype(np.int64) for k in (2, 3))
-            fit = np.minimum(a, b).sum(1) >= least_overlap(a.sum(1), b.sum(1))
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int64) for k in (2, 3))
+            fit = (np.minimum(a, b).sum(1) >= least_overlap(a.sum(1), b.sum(1))) | (a == _MOST).any(1) | (b == _MOST).any(1)
             yield batch.select([0, 1]).filter(pa.array(fit))
 
 
@@ -203,12 +207,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs of classes that link, as pairs of the documents that stand for them."""
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of classes that pass the suffix filter, as pairs (x, y) of the documents that stand for them."""
     side = classes.select("class", "first", "parts")
     known = pairs.join(side.toDF("a", "x", "parts_a"), "a").join(side.toDF("b", "y", "parts_b"), "b")
     known = known.select("x", "y", "parts_a", "parts_b").mapInArrow(_suffix_filter, "x long, y long")
-    known = stored(known, "pairs")
+    return stored(known, "pairs")
+
+
+def _links(known: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those pairs of documents that link."""
     count = known.groupBy("x").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("n"))
     known = known.join(count, "x").select(F.col("x").alias("centre"), F.pmod(F.xxhash64("y"), "n").alias("part"), "y")
     wanted = known.select("centre", "part", F.col("y").alias("id")).unionByName(
@@ -216,7 +224,7 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     )
     rows = wanted.join(texts, "id").repartition("centre", "part")
     rows = rows.sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"), "id")
-    return rows.select("centre", "part", "id", "text").mapInArrow(_compare, "a long, b long")
+    return stored(rows.select("centre", "part", "id", "text").mapInArrow(_compare, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -233,11 +241,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = only_text.mapInArrow(_postings(shingle_counts(only_text), buckets), "bucket long, records binary")
     kind = "a long, b long, shingle long, size long, place long"
     found = stored(found.groupBy("bucket").applyInArrow(_candidates, kind), "candidates")
-    sparse = found.where("size = 0").select("a", "b").distinct()
-    links = stored(_links(sparse, classes, texts), "links")
+    likely = _likely(found.where("size = 0").select("a", "b").distinct(), classes)
     members = found.where("size > 0").select("shingle", F.col("a").alias("class"), "size", "place")
+    compared = likely.select(F.col("x").alias("id")).union(likely.select("y")).union(
+        members.select("class").distinct().join(classes, "class").select("first")
+    )
+    # Both sides are sorted and merged at any size: the ids grow with the documents.
+    texts = stored(texts.join(compared.distinct().hint("merge"), "id"), "compared")
+    links = _links(likely, texts)
     if not members.isEmpty():
-        links = links.unionByName(_links(_still_apart(members, links, classes), classes, texts))
+        for sparsely in (True, False):
+            links = links.unionByName(_links(_likely(_still_apart(members, links, classes, sparsely), classes), texts))
     reached = components(links, "a", "b")
     out = profiles.join(classes.select("class", "first"), "class", "left").join(
         reached.select(F.col("node").alias("first"), "component"), "first", "left"
@@ -248,11 +262,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def _still_apart(members: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of large groups whose classes the sparse links have not brought together.
+def _still_apart(members: DataFrame, links: DataFrame, classes: DataFrame, sparsely: bool) -> DataFrame:
+    """Pairs of large groups whose classes the links so far have not brought together.
 
     Every such pair has a member outside its group's largest component, so only
-    those members are paired with the rest of the group."""
+    those members are paired: `sparsely` with a few random members of the group,
+    otherwise with the whole rest of it."""
     reached = components(links, "a", "b").select(F.col("node").alias("first"), "component")
     named = members.join(classes.select("class", "first"), "class").join(reached, "first", "left")
     named = stored(named.select("shingle", "class", "size", "place", F.coalesce("component", "first").alias("component")), "members")
@@ -262,6 +277,10 @@ def _still_apart(members: DataFrame, links: DataFrame, classes: DataFrame) -> Da
     outside = named.where("component <> main").select(
         "shingle", *(F.col(c).alias(f"{c}_x") for c in ("class", "size", "place", "component"))
     )
+    if sparsely:
+        member = F.struct("class", "size", "place", "component")
+        some = F.array(*(F.max_by(member, F.xxhash64("shingle", "class", F.lit(k))) for k in range(SPOKESMEN)))
+        named = named.groupBy("shingle").agg(some.alias("some")).select("shingle", F.inline("some"))
     left = F.least(F.col("size") - F.col("place"), F.col("size_x") - F.col("place_x"))
     fits = left * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size_x"))
     pairs = outside.join(named, "shingle").where((F.col("component") != F.col("component_x")) & fits)

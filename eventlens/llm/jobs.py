@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import jaccard, langid, toxicity
+from eventlens.llm import jaccard, langid, packing, repeats, toxicity
 from eventlens.llm.sampling import fold
 
 #: Score from which a document counts as toxic.
@@ -37,3 +37,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return jaccard.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that also start earlier, as a digest."""
+    kept = repeats.without_repeats(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of byte-level tokens, each text followed by an end mark."""
+    docs = table(spark, data_dir, "documents")
+    return packing.pack(docs.select("doc_id", packing.byte_tokens("text").alias("tokens")), "tokens")
