@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.counters import text_counts
 from eventlens.llm.graph import components, stored
 from eventlens.llm.text import Texts, blocks_for, chunks, mix, ngrams
 
@@ -82,31 +83,6 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(1 << COUNTER_BITS, np.int64)
-    for batch in batches:
-        for start, end in chunks(batch.column(0)):
-            sets = [s >> np.uint64(64 - COUNTER_BITS) for s in shingle_sets(Texts.of(batch.column(0)[start:end]))]
-            table += np.bincount(np.concatenate(sets).astype(np.int64), minlength=len(table))
-    for k, part in enumerate(np.split(table, 16)):
-        yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.tobytes()])], ["k", "counts"])
-
-
-def _sum_counts(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_py(), np.int64) for x in table.column("counts"))
-    return pa.table({"k": table.column("k")[:1], "counts": pa.array([total.tobytes()])})
-
-
-def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """In how many texts the shingles of each counter occur; always 2^18 numbers."""
-    kind = "k long, counts binary"
-    rows = texts.mapInArrow(_counts, kind).groupBy("k").applyInArrow(_sum_counts, kind).collect()
-    table = np.zeros((16, (1 << COUNTER_BITS) // 16), np.int64)
-    for r in rows:
-        table[r["k"]] = np.frombuffer(r["counts"], np.int64)
-    return table.ravel()
-
-
 _POSTING = np.dtype([("shingle", "<u8"), ("class", "<i8"), ("size", "<i4"), ("place", "<i4")])
 
 
@@ -238,7 +214,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     classes = profiles.where("size > 0").groupBy("class").agg(F.min("id").alias("first"), F.min("parts").alias("parts"))
     only_text = texts.select("text")
     buckets = blocks_for(texts)
-    found = only_text.mapInArrow(_postings(shingle_counts(only_text), buckets), "bucket long, records binary")
+    counts = text_counts(only_text, shingle_sets, COUNTER_BITS)
+    found = only_text.mapInArrow(_postings(counts, buckets), "bucket long, records binary")
     kind = "a long, b long, shingle long, size long, place long"
     found = stored(found.groupBy("bucket").applyInArrow(_candidates, kind), "candidates")
     likely = _likely(found.where("size = 0").select("a", "b").distinct(), classes)

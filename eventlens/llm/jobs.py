@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import jaccard, langid, packing, repeats, toxicity
+from eventlens.llm import jaccard, langid, packing, quality, repeats, toxicity
 from eventlens.llm.sampling import fold
 
 #: Score from which a document counts as toxic.
@@ -49,3 +49,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of byte-level tokens, each text followed by an end mark."""
     docs = table(spark, data_dir, "documents")
     return packing.pack(docs.select("doc_id", packing.byte_tokens("text").alias("tokens")), "tokens")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether it is good enough to keep; a fifth is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    trees = quality.fit(docs.where(fold("doc_id", 5) != 0), table(spark, data_dir, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return quality.judge(docs, trees).select(*first, "score")
