@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import jaccard, langid, packing, quality, repeats, toxicity
+from eventlens.llm import jaccard, langid, packing, quality, repeats, segment, toxicity
 from eventlens.llm.sampling import fold
 
 #: Score from which a document counts as toxic.
@@ -57,3 +59,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = quality.fit(docs.where(fold("doc_id", 5) != 0), table(spark, data_dir, "labels"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return quality.judge(docs, trees).select(*first, "score")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Two distinct subword segmentations of every document, for training with varied tokens.
+
+    The vocabulary defaults to the SentencePiece file in the folder that TOKENIZER_DIR names."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segment.encode(table(spark, data_dir, "documents"), model_file)
