@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import Texts, chunks, mix, powers
+from eventlens.llm.text import Texts, chunks, powers
 
 LONGEST_WORD = 64
 _FILTER_BITS = 20
@@ -55,7 +55,8 @@ class Vocabulary:
         self.byte_score = float(scores.min()) - 2
         size = np.array([len(self.pieces[i]) for i in plain])
         texts = Texts(np.frombuffer(b"".join(self.pieces[i] for i in plain), np.uint8), np.concatenate([[0], np.cumsum(size)]))
-        hashes = texts.spans(texts.offsets[:-1], texts.offsets[1:])
+        total = texts.prefix_hashes()
+        hashes = np.diff(total[texts.offsets]) * powers(len(texts.data) + 1, inverse=True)[texts.offsets[:-1]]
         self.by_size = {}
         for n in np.unique(size).tolist():
             some = np.flatnonzero(size == n)
@@ -93,13 +94,15 @@ class Lattice:
         total, inverse = texts.prefix_hashes(), powers(len(texts.data) + 1, inverse=True)
         single, edges = np.zeros(nodes, bool), []
         open_ = np.flatnonzero((left > 0) & (lead & 0xC0 != 0x80))
+        before, inverse = total[at[open_]], inverse[at[open_]]
         for n, (seen, hashes, ids, scores) in sorted(vocabulary.by_size.items()):
-            open_ = open_[left[open_] >= n]
+            enough = left[open_] >= n
+            if not enough.all():
+                open_, before, inverse = open_[enough], before[enough], inverse[enough]
             if not len(open_):
                 break
-            a = at[open_]
-            code = mix((total[a + n] - total[a]) * inverse[a])
-            hit = np.flatnonzero(seen[(code >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
+            code = (total[at[open_] + n] - before) * inverse
+            hit = np.flatnonzero(seen[(code >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
             place = np.minimum(np.searchsorted(hashes, code[hit]), len(hashes) - 1)
             same = hashes[place] == code[hit]
             hit, place = open_[hit[same]], place[same]
@@ -113,7 +116,7 @@ class Lattice:
 
         # Backwards: what all ways from a node to its word's end weigh together.
         weight = np.where(left == 0, 0.0, -np.inf)
-        order = np.lexsort((start, left[start]))
+        order = np.argsort(left[start] * nodes + start)
         start, end, piece, score = start[order], end[order], piece[order], score[order]
         cuts = np.searchsorted(left[start], np.arange(1, int(size.max(initial=0)) + 2))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -124,7 +127,7 @@ class Lattice:
         with np.errstate(invalid="ignore"):
             chance = score + weight[end] - weight[start]
         chance[np.isnan(chance)] = -np.inf
-        order = np.lexsort((-chance, start))
+        order = np.argsort(start - np.exp(chance) / 2)
         start, end, piece, chance = start[order], end[order], piece[order], chance[order]
         first = np.searchsorted(start, np.arange(nodes + 1))
         total = np.concatenate([[0], np.cumsum(np.exp(chance))])
