@@ -68,7 +68,7 @@ class Vocabulary:
 
 @dataclass
 class Lattice:
-    """Edges of all distinct words, ordered by the node that they leave, the likeliest first."""
+    """Edges of all distinct words, ordered by the node that they leave, the longest first."""
 
     first: np.ndarray  # first edge of each node, and the number of edges
     upto: np.ndarray  # probability that a node's next piece is this edge or one before
@@ -116,7 +116,7 @@ class Lattice:
 
         # Backwards: what all ways from a node to its word's end weigh together.
         weight = np.where(left == 0, 0.0, -np.inf)
-        order = np.argsort(left[start] * nodes + start)
+        order = np.argsort((left[start] * nodes + start) * 128 + end - start)
         start, end, piece, score = start[order], end[order], piece[order], score[order]
         cuts = np.searchsorted(left[start], np.arange(1, int(size.max(initial=0)) + 2))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -127,11 +127,16 @@ class Lattice:
         with np.errstate(invalid="ignore"):
             chance = score + weight[end] - weight[start]
         chance[np.isnan(chance)] = -np.inf
-        order = np.argsort(start - np.exp(chance) / 2)
+        order = np.argsort(start * 128 + 127 - (end - start))
         start, end, piece, chance = start[order], end[order], piece[order], chance[order]
         first = np.searchsorted(start, np.arange(nodes + 1))
-        total = np.concatenate([[0], np.cumsum(np.exp(chance))])
-        upto = total[1:] - total[first[start]]
+        # Summed node by node, so that no number depends on the other words at hand.
+        upto = np.exp(chance)
+        later = np.flatnonzero(np.append(False, start[1:] == start[:-1])[: len(start)])
+        rank = later - first[start[later]]
+        for k in range(1, int(rank.max(initial=0)) + 1):
+            some = later[rank == k]
+            upto[some] += upto[some - 1]
         upto[np.append(start[1:] != start[:-1], True)[: len(start)]] = 2
         return cls(first, upto, chance, start, end, piece, left == 0), node
 
