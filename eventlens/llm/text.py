@@ -40,7 +40,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 _LOWER_CODE = _BYTE_CODE.copy()
 _LOWER_CODE[65:91] = _BYTE_CODE[97:123]
-_powers = {}
+
+
+class _Cache(dict):
+    """A cache that stays behind when Spark ships a function that uses it."""
+
+    def __reduce__(self):
+        return _Cache, ()
+
+
+_powers = _Cache()
 
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:
