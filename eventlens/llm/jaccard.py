@@ -46,8 +46,8 @@ PARTS = 64
 _MOST = (1 << 16) - 1
 #: Classes that share a shingle are paired completely up to this number, sparsely beyond.
 SMALL_GROUP = 16
-#: Random members that stand for a group in the sparse round.
-SPOKESMEN = 8
+#: About so many random members stand for a group in the sparse round.
+SPOKESMEN = 64
 #: Texts that are compared with one centre in one task.
 COMPARED_AT_ONCE = 256
 
@@ -249,15 +249,14 @@ def _still_apart(members: DataFrame, links: DataFrame, classes: DataFrame, spars
     named = members.join(classes.select("class", "first"), "class").join(reached, "first", "left")
     named = stored(named.select("shingle", "class", "size", "place", F.coalesce("component", "first").alias("component")), "members")
     share = named.groupBy("shingle", "component").count()
-    main = share.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-    named = named.join(main.where("n > 1").select("shingle", "main"), "shingle")
+    main = share.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"), F.sum("count").alias("members"))
+    named = named.join(main.where("n > 1").drop("n"), "shingle")
     outside = named.where("component <> main").select(
         "shingle", *(F.col(c).alias(f"{c}_x") for c in ("class", "size", "place", "component"))
     )
     if sparsely:
-        member = F.struct("class", "size", "place", "component")
-        some = F.array(*(F.max_by(member, F.xxhash64("shingle", "class", F.lit(k))) for k in range(SPOKESMEN)))
-        named = named.groupBy("shingle").agg(some.alias("some")).select("shingle", F.inline("some"))
+        chance = F.pmod(F.xxhash64("shingle", "class"), F.lit(1 << 30)) / (1 << 30)
+        named = named.where(chance * F.col("members") < SPOKESMEN)
     left = F.least(F.col("size") - F.col("place"), F.col("size_x") - F.col("place_x"))
     fits = left * (100 + PERCENT) >= PERCENT * (F.col("size") + F.col("size_x"))
     pairs = outside.join(named, "shingle").where((F.col("component") != F.col("component_x")) & fits)

@@ -257,7 +257,7 @@ def train(pairs: list[tuple[str, int]], epochs: int = 8, batch: int = 64, rate:
     return network
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = 2000) -> Network:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = 1500) -> Network:
     """Train on at most `per_label` labelled texts of each label."""
     labelled = docs.select(key, text).join(labels.select(key, label), key)
     return train(labelled_sample(labelled, key, text, label, per_label))
