@@ -216,9 +216,13 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, vec: str, query_keys, ref_k
     refs = cut_lineage(refs.select(*ref_keys, vec))
     queries = refs if exclude_self else cut_lineage(queries.select(*query_keys, vec))
     probe = refs.select(F.size(vec)).first()
-    dim = int(probe[0]) if probe and probe[0] else 0
-    if dim == 0:
-        raise ValueError("reference table is empty or has empty vectors")
+    if probe is None:  # nothing to find: no neighbours, in the usual columns
+        missing = [F.lit(None).cast(refs.schema[c].dataType).alias(f"ref_{c}") for c in ref_keys]
+        return queries.select(*query_keys, *missing, F.lit(None).cast("double").alias("distance"),
+                              F.lit(None).cast("int").alias("rank")).where(F.lit(False))
+    dim = int(probe[0] or 0)
+    if dim <= 0:
+        raise ValueError("reference rows have empty vectors")
     weights = top_direction(refs, vec, dim)
     rb = _blocks(refs, vec, ref_keys, weights, block_rows, "_rid")
     # Ties in distance go to the smaller reference key: rank the keys.

@@ -112,6 +112,12 @@ def all_host_activity(spark: SparkSession, data_dir: str, ids=HOST_EVENT_IDS,
     return activity_counts(good, "host", ids, width, label="is_malicious")
 
 
+def all_host_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benign host-log rows that cannot be counted, with the reason."""
+    _, bad = _kept(host_log_events(read_table(spark, data_dir, "host_log"), hosts=None))
+    return bad
+
+
 ALL_HOST_SOURCE_SQL = """
 SELECT CAST(Time AS BIGINT) AS time, LogHost AS host, CAST(EventID AS INTEGER) AS event_id, 0 AS is_malicious
 FROM host_log
@@ -161,6 +167,12 @@ def playbook_activity(spark: SparkSession, data_dir: str, ids=HOST_EVENT_IDS,
     return activity_counts(good, "host", ids, width, label=None)
 
 
+def playbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playbook events that cannot be counted, with the reason."""
+    _, bad = _kept(playbook_events(read_table(spark, data_dir, "playbook_capture")))
+    return bad
+
+
 def playbook_features(spark: SparkSession, data_dir: str, ids=HOST_EVENT_IDS,
                       width: int = HOST_WINDOW_SECONDS) -> DataFrame:
     """Unlabelled carried feature table of the playbook capture."""

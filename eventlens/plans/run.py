@@ -50,9 +50,9 @@ JOBS = {
     "host_features_exact": _parquet(activity.host_features_exact, activity.host_activity_rejects),
     "evtx_features": _parquet(activity.evtx_features, activity.evtx_feature_rejects),
     "model_table": _parquet(activity.model_table, activity.host_activity_rejects),
-    "all_host_activity": _parquet(activity.all_host_activity),
-    "all_host_features": _parquet(activity.all_host_features),
-    "playbook_activity": _parquet(activity.playbook_activity),
+    "all_host_activity": _parquet(activity.all_host_activity, activity.all_host_rejects),
+    "all_host_features": _parquet(activity.all_host_features, activity.all_host_rejects),
+    "playbook_activity": _parquet(activity.playbook_activity, activity.playbook_rejects),
     "user_activity": _user_activity,
     "user_features": _parquet(users.user_features),
     "apt_process_events": _parquet(timeline.apt_process_events, timeline.apt_process_rejects),

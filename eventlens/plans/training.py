@@ -136,7 +136,7 @@ def model_save_load(spark: SparkSession, data_dir: str, hosts=TARGET_HOSTS) -> D
     rows = _count_rows(spark, data_dir, hosts)
     before = pipeline.transform(rows).select(*KEYS, F.col("prediction").cast("int").alias("before"))
     fresh = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(fresh).load(path)
     again = _count_rows(fresh, data_dir, hosts)
     after = loaded.transform(again).select(*KEYS, F.col("prediction").cast("int").alias("after"))
     return before.join(after, KEYS).select(*KEYS, "before", "after")
