@@ -220,15 +220,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = stored(found.groupBy("bucket").applyInArrow(_candidates, kind), "candidates")
     likely = _likely(found.where("size = 0").select("a", "b").distinct(), classes)
     members = found.where("size > 0").select("shingle", F.col("a").alias("class"), "size", "place")
-    compared = likely.select(F.col("x").alias("id")).union(likely.select("y")).union(
-        members.select("class").distinct().join(classes, "class").select("first")
+    alone, grouped = F.lit(False).alias("grouped"), F.lit(True).alias("grouped")
+    compared = likely.select(F.col("x").alias("id"), alone).union(likely.select("y", alone)).union(
+        members.select("class").distinct().join(classes, "class").select("first", grouped)
     )
     # Both sides are sorted and merged at any size: the ids grow with the documents.
-    texts = stored(texts.join(compared.distinct().hint("merge"), "id"), "compared")
+    compared = compared.groupBy("id").agg(F.max("grouped").alias("grouped")).hint("merge")
+    texts = stored(texts.join(compared, "id"), "compared")
     links = _links(likely, texts)
     if not members.isEmpty():
         for sparsely in (True, False):
-            links = links.unionByName(_links(_likely(_still_apart(members, links, classes, sparsely), classes), texts))
+            apart = _likely(_still_apart(members, links, classes, sparsely), classes)
+            links = links.unionByName(_links(apart, texts.where("grouped")))
     reached = components(links, "a", "b")
     out = profiles.join(classes.select("class", "first"), "class", "left").join(
         reached.select(F.col("node").alias("first"), "component"), "first", "left"
