@@ -191,15 +191,18 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return stored(known, "pairs")
 
 
-def _links(known: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs of documents that link."""
+def _meetings(known: DataFrame) -> DataFrame:
+    """Which documents meet where: groups (centre, part) and the ids compared there, the centre's included."""
     count = known.groupBy("x").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("n"))
     known = known.join(count, "x").select(F.col("x").alias("centre"), F.pmod(F.xxhash64("y"), "n").alias("part"), "y")
-    wanted = known.select("centre", "part", F.col("y").alias("id")).unionByName(
+    return known.select("centre", "part", F.col("y").alias("id")).unionByName(
         known.select("centre", "part", F.col("centre").alias("id")).distinct()
     )
-    rows = wanted.join(texts, "id").repartition("centre", "part")
-    rows = rows.sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"), "id")
+
+
+def _links(rows: DataFrame) -> DataFrame:
+    """Those pairs of documents that link, from the texts that meet."""
+    rows = rows.repartition("centre", "part").sortWithinPartitions("centre", "part", F.col("id") != F.col("centre"), "id")
     return stored(rows.select("centre", "part", "id", "text").mapInArrow(_compare, "a long, b long"), "links")
 
 
@@ -220,18 +223,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = stored(found.groupBy("bucket").applyInArrow(_candidates, kind), "candidates")
     likely = _likely(found.where("size = 0").select("a", "b").distinct(), classes)
     members = found.where("size > 0").select("shingle", F.col("a").alias("class"), "size", "place")
-    alone, grouped = F.lit(False).alias("grouped"), F.lit(True).alias("grouped")
-    compared = likely.select(F.col("x").alias("id"), alone).union(likely.select("y", alone)).union(
-        members.select("class").distinct().join(classes, "class").select("first", grouped)
-    )
+    # One join fetches the texts that meet now and, without a centre, those that later rounds may need.
     # Both sides are sorted and merged at any size: the ids grow with the documents.
-    compared = compared.groupBy("id").agg(F.max("grouped").alias("grouped")).hint("merge")
-    texts = stored(texts.join(compared, "id"), "compared")
-    links = _links(likely, texts)
+    nowhere = F.lit(None).cast("long")
+    later = members.select("class").distinct().join(classes, "class").select(
+        nowhere.alias("centre"), nowhere.alias("part"), F.col("first").alias("id")
+    )
+    rows = stored(texts.join(_meetings(likely).unionByName(later).hint("merge"), "id"), "compared")
+    links = _links(rows.where("centre is not null"))
     if not members.isEmpty():
+        texts = rows.where("centre is null").select("id", "text")
         for sparsely in (True, False):
             apart = _likely(_still_apart(members, links, classes, sparsely), classes)
-            links = links.unionByName(_links(apart, texts.where("grouped")))
+            links = links.unionByName(_links(_meetings(apart).join(texts, "id")))
     reached = components(links, "a", "b")
     out = profiles.join(classes.select("class", "first"), "class", "left").join(
         reached.select(F.col("node").alias("first"), "component"), "first", "left"
