@@ -9,8 +9,9 @@ least the threshold. The join finds every link without comparing all pairs:
    are exchanged, packed into arrays per bucket of shingle hashes.
 3. Classes that share such a shingle are candidates if their sizes (length
    filter) and the shingle's places in both sets (positional filter) still allow
-   a link, and so do the counts of the remaining shingles in 64 parts of the
-   hash range (suffix filter).
+   a link, and so do the counts of their shingles in parts of the hash range
+   (suffix filter). Longer texts have more parts, so that two long texts with
+   little in common differ in them as clearly as short ones do.
 4. Each candidate pair is compared once, on whole texts.
 
 A shingle that very many classes share would give all pairs among them. Such a
@@ -42,8 +43,11 @@ SHINGLE_WORDS = 5
 #: A link needs 100 x shared shingles >= PERCENT x shingles of both together.
 PERCENT = 80
 COUNTER_BITS = 18
-PARTS = 64
-_MOST = (1 << 16) - 1
+#: The suffix filter splits the hash range into 2 ** FEWEST_PART_BITS parts at least, with
+#: PER_PART shingles each at most, on average. Counts are stored in a byte.
+FEWEST_PART_BITS = 6
+PER_PART = 16
+_MOST = 255
 #: Classes that share a shingle are paired completely up to this number, sparsely beyond.
 SMALL_GROUP = 16
 #: About so many random members stand for a group in the sparse round.
@@ -69,6 +73,13 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(np.add.reduce(mix(shingles ^ np.uint64(0x5851F42D4C957F2D))).astype(np.int64))
 
 
+def _parts(shingles: np.ndarray) -> bytes:
+    """How many shingles lie in each part of the hash range, at most `_MOST`."""
+    bits = max(FEWEST_PART_BITS, (len(shingles) // PER_PART).bit_length())
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, _MOST).astype(np.uint8).tobytes()
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in chunks(batch.column(1)):
@@ -76,7 +87,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s in shingle_sets(Texts.of(batch.column(1)[start:end])):
                 size.append(len(s))
                 name.append(_class_of(s))
-                parts.append(np.minimum(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=PARTS), _MOST).astype("<u2").tobytes())
+                parts.append(_parts(s))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[start:end], pa.array(size, pa.int64()), pa.array(name, pa.int64()), pa.array(parts, pa.binary())],
                 ["id", "size", "class", "parts"],
@@ -155,11 +166,25 @@ def _candidates(table: pa.Table) -> pa.Table:
     })
 
 
+def _may_link(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Whether the counts of two sets' shingles per part still allow a link.
+
+    Where one set has more parts than the other, its neighbouring parts are added up."""
+    lengths = np.array([(len(x), len(y)) for x, y in zip(a, b, strict=True)])
+    fit = np.zeros(len(a), bool)
+    for pair in np.unique(lengths, axis=0):
+        at = np.flatnonzero((lengths == pair).all(1))
+        x, y = (np.frombuffer(b"".join(side[i] for i in at), np.uint8).reshape(len(at), -1) for side in (a, b))
+        full = (x == _MOST).any(1) | (y == _MOST).any(1)
+        x, y = (side.reshape(len(at), pair.min(), -1).sum(2, dtype=np.int64) for side in (x, y))
+        fit[at] = full | (np.minimum(x, y).sum(1) >= least_overlap(x.sum(1), y.sum(1)))
+    return fit
+
+
 def _suffix_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int64) for k in (2, 3))
-            fit = (np.minimum(a, b).sum(1) >= least_overlap(a.sum(1), b.sum(1))) | (a == _MOST).any(1) | (b == _MOST).any(1)
+            fit = _may_link(batch.column(2).to_pylist(), batch.column(3).to_pylist())
             yield batch.select([0, 1]).filter(pa.array(fit))
 
 
@@ -235,7 +260,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         texts = rows.where("centre is null").select("id", "text")
         for sparsely in (True, False):
             apart = _likely(_still_apart(members, links, classes, sparsely), classes)
-            links = links.unionByName(_links(_meetings(apart).join(texts, "id")))
+            meetings = stored(_meetings(apart), "meetings")  # so that Spark knows how few they are
+            links = links.unionByName(_links(meetings.join(texts, "id")))
     reached = components(links, "a", "b")
     out = profiles.join(classes.select("class", "first"), "class", "left").join(
         reached.select(F.col("node").alias("first"), "component"), "first", "left"
