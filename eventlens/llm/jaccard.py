@@ -94,7 +94,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-_POSTING = np.dtype([("shingle", "<u8"), ("class", "<i8"), ("size", "<i4"), ("place", "<i4")])
+# Within a bucket, 32 bits name a shingle. Two shingles with one name only give more candidates.
+_POSTING = np.dtype([("shingle", "<u4"), ("class", "<i8"), ("size", "<i4"), ("place", "<i4")])
 
 
 def _postings(counts: np.ndarray, buckets: int):
@@ -102,7 +103,7 @@ def _postings(counts: np.ndarray, buckets: int):
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, seen = [], set()
+            found, where, seen = [], [], set()
             for start, end in chunks(batch.column(0)):
                 for s in shingle_sets(Texts.of(batch.column(0)[start:end])):
                     name = _class_of(s)
@@ -112,11 +113,12 @@ def _postings(counts: np.ndarray, buckets: int):
                     order = np.lexsort((s, counts[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
                     first = s[order[: len(s) - (PERCENT * len(s) + 99) // 100 + 1]]
                     record = np.empty(len(first), _POSTING)
-                    record["shingle"], record["class"], record["size"], record["place"] = first, name, len(s), np.arange(len(first))
+                    record["shingle"] = (first // np.uint64(buckets)).astype(np.uint32)
+                    record["class"], record["size"], record["place"] = name, len(s), np.arange(len(first))
                     found.append(record)
+                    where.append((first % np.uint64(buckets)).astype(np.int64))
             if found:
-                records = np.concatenate(found)
-                bucket = (records["shingle"] % np.uint64(buckets)).astype(np.int64)
+                records, bucket = np.concatenate(found), np.concatenate(where)
                 order = np.argsort(bucket, kind="stable")
                 used, at = np.unique(bucket[order], return_index=True)
                 yield pa.RecordBatch.from_arrays(
@@ -135,7 +137,7 @@ def _possible(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _candidates(table: pa.Table) -> pa.Table:
     """Candidate pairs of one bucket; the members of large groups follow as rows of their own."""
     records = np.concatenate([np.frombuffer(x.as_py(), _POSTING) for x in table.column("records")])
-    records = records[np.lexsort((records["class"], records["size"], records["shingle"]))]
+    records = records[np.lexsort((records["place"], records["class"], records["size"], records["shingle"]))]
     same = records["shingle"][1:] == records["shingle"][:-1]
     again = same & (records["class"][1:] == records["class"][:-1])
     records = records[np.append(True, ~again)]
@@ -158,10 +160,11 @@ def _candidates(table: pa.Table) -> pa.Table:
         found = np.concatenate([found, np.sort(np.stack([x["class"][fit], y["class"][fit]], 1), axis=1)])
     found = np.unique(found, axis=0)
     more = records[large]
+    shingle = (table.column("bucket")[0].as_py() << 32) + more["shingle"].astype(np.int64)
     none = np.zeros(len(found), np.int64)
     return pa.table({
         "a": np.concatenate([found[:, 0], more["class"]]), "b": np.concatenate([found[:, 1], none[:0], np.zeros(len(more), np.int64)]),
-        "shingle": np.concatenate([none, more["shingle"].astype(np.int64)]),
+        "shingle": np.concatenate([none, shingle]),
         "size": np.concatenate([none, more["size"]]), "place": np.concatenate([none, more["place"]]),
     })
 
