@@ -32,10 +32,13 @@ from pyspark.sql import functions as F
 
 from eventlens.constants import HOST_EVENT_IDS, HOST_WINDOW_SECONDS
 
-# Default time bucket for splitting one entity's history over tasks. It must be
-# at least the reach (width, or twice the width for carried values).
+# Default time bucket for splitting one entity's history over tasks. Buckets grow
+# where a window reaches further back than this.
 DEFAULT_BUCKET_SECONDS = 21600
 
+# Ids whose (id, label) pairs share one 64-bit mask.
+IDS_PER_MASK = 31
+
 _B, _OWN = "_bucket", "_owned"
 
 
@@ -48,8 +51,7 @@ def _bucketed(df: DataFrame, time: str, reach: int, bucket_seconds: int | None)
     bucket into the next one, flagged as not owned."""
     if not bucket_seconds:
         return df.withColumn(_B, F.lit(0)).withColumn(_OWN, F.lit(True))
-    if bucket_seconds < reach:
-        raise ValueError(f"bucket_seconds={bucket_seconds} must be >= reach={reach}")
+    bucket_seconds = max(bucket_seconds, reach)
     b = F.floor(F.col(time) / F.lit(bucket_seconds))
     targets = F.when(F.col(time) >= (b + 1) * bucket_seconds - reach,
                      F.array(b, b + 1)).otherwise(F.array(b))
@@ -72,7 +74,7 @@ def second_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS,
     Columns: entity keys, ``time``, ``_n`` (all watched events), ``_n1..`` one
     count per id in vocabulary order, and ``_keys``: the set of
     (position of id, label) pairs present. Labels are 0 or 1 (null counts
-    as 0). Rows with a null time, entity or id, or an unwatched id, are not
+    as 0); any other label is an error. Rows with a null time, entity or id, or an unwatched id, are not
     counted.
     """
     keys = _as_list(entity)
@@ -84,37 +86,31 @@ def second_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS,
     pos = F.array_position(vocab, F.col(event)).cast("int")
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.count_if(F.col(event) == i).alias(f"_n{k}") for k, i in enumerate(ids)]
-    if len(ids) <= 31:
-        # Binary labels and at most 31 ids: the (id, label) pairs present fit
-        # one 64-bit mask, so the aggregate keeps fixed-width buffers and
-        # stays a code-generated hash aggregate.
-        lab = F.coalesce(F.col(label), F.lit(0)) if label else F.lit(0)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ((pos - 1) * 2 + lab).cast("int"))
-        aggs.append(F.bit_or(bit).alias("_mask"))
-    else:
-        pair = F.struct(pos.alias("i"), (F.col(label) if label else F.lit(None).cast("int")).alias("label"))
-        aggs.append(F.collect_set(pair).alias("_keys"))
+    # Labels are binary, so the (id, label) pairs present fit 64-bit masks: the aggregate
+    # keeps fixed-width buffers and stays a code-generated hash aggregate.
+    lab = F.lit(0)
+    if label:
+        lab = F.coalesce(F.col(label), F.lit(0))
+        lab = F.when(lab.isin(0, 1), lab).otherwise(F.raise_error(F.lit("labels must be 0 or 1")).cast("int"))
+    for m in range(0, len(ids), IDS_PER_MASK):
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ((pos - 1 - m) * 2 + lab).cast("int"))
+        here = F.when((pos > m) & (pos <= m + IDS_PER_MASK), bit)
+        aggs.append(F.coalesce(F.bit_or(here), F.lit(0)).alias(f"_mask{m // IDS_PER_MASK}"))
     prof = watched.groupBy(*keys, time).agg(*aggs)
-    if len(ids) <= 31:
-        # Decode the mask with plain expressions (no lambdas): one optional
-        # struct per bit, nulls compacted away.
-        pairs = [F.when(F.col("_mask").bitwiseAND(F.lit(1 << b)) != 0,
-                        F.struct(F.lit(b // 2 + 1).alias("i"),
-                                 (F.lit(b % 2) if label else F.lit(None)).cast("int").alias("label")))
-                 for b in range(2 * len(ids))]
-        prof = prof.withColumn("_keys", F.array_compact(F.array(*pairs)))
-    return prof
+    # Decode the masks with plain expressions (no lambdas): one optional
+    # struct per bit, nulls compacted away.
+    pairs = [F.when(F.col(f"_mask{k // IDS_PER_MASK}").bitwiseAND(F.lit(1 << (2 * (k % IDS_PER_MASK) + v))) != 0,
+                    F.struct(F.lit(k + 1).alias("i"), (F.lit(v) if label else F.lit(None)).cast("int").alias("label")))
+             for k in range(len(ids)) for v in (0, 1)]
+    return prof.withColumn("_keys", F.array_compact(F.array(*pairs)))
 
 
 def labels_present(prof: DataFrame) -> Column:
-    """Distinct labels of a profile row, from the mask when it has one."""
-    if "_mask" in prof.columns:
-        mask = F.col("_mask")
-        even = sum(1 << (2 * i) for i in range(31))
-        odd = sum(1 << (2 * i + 1) for i in range(31))
-        return F.array_compact(F.array(F.when(mask.bitwiseAND(F.lit(even)) != 0, F.lit(0)),
-                                       F.when(mask.bitwiseAND(F.lit(odd)) != 0, F.lit(1))))
-    return F.array_distinct(F.transform(F.col("_keys"), lambda k: k["label"].cast("int")))
+    """Distinct labels of a profile row, from its masks."""
+    mask = reduce(lambda a, b: a.bitwiseOR(b), [F.col(c) for c in prof.columns if c.startswith("_mask")])
+    even = sum(1 << (2 * i) for i in range(IDS_PER_MASK))
+    return F.array_compact(F.array(F.when(mask.bitwiseAND(F.lit(even)) != 0, F.lit(0)),
+                                   F.when(mask.bitwiseAND(F.lit(even << 1)) != 0, F.lit(1))))
 
 
 def rolling_profile(events: DataFrame, entity, ids=HOST_EVENT_IDS, width: int = HOST_WINDOW_SECONDS,

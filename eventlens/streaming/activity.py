@@ -117,8 +117,7 @@ def activity_updates(events: DataFrame, ids=HOST_EVENT_IDS, width: int = HOST_WI
     most that late: an event-time watermark trails the latest time by that
     much, rows behind it are dropped by Spark, and each bucket's state is
     removed once the watermark passes the bucket's end."""
-    if bucket_seconds < width:
-        raise ValueError("bucket_seconds must be at least the window width")
+    bucket_seconds = max(bucket_seconds, width)
     kept = events.where(F.col("event_id").isin(list(ids)) & F.col("time").isNotNull() & F.col("host").isNotNull())
     b = F.floor(F.col("time") / bucket_seconds)
     targets = F.when(F.col("time") >= (b + 1) * bucket_seconds - width, F.array(b, b + 1)).otherwise(F.array(b))

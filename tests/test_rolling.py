@@ -88,3 +88,27 @@ def test_rolling_plan_has_no_python_and_aggregates_first(events):
     plan = entity_features(events, "host", IDS, 1800)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan
+
+
+def test_any_number_of_ids_gives_the_same_rows(events):
+    """More ids than one mask holds, with the watched ones at both ends of the vocabulary."""
+    many = (1, *range(100, 140), 4624, 4625)
+    few = {tuple(r) for r in activity_counts(events, "host", IDS, 1800).collect()}
+    assert {tuple(r) for r in activity_counts(events, "host", many, 1800).collect()} == few
+    names = ["time", "host", "is_malicious", "total_events", *(f"event_{i}" for i in IDS)]
+    few = {tuple(r) for r in entity_features(events, "host", IDS, 1800).select(names).collect()}
+    assert {tuple(r) for r in entity_features(events, "host", many, 1800).select(names).collect()} == few
+
+
+def test_labels_are_binary(events):
+    with pytest.raises(Exception, match="labels must be 0 or 1"):
+        activity_counts(events.withColumn("is_malicious", F.lit(2)), "host", IDS, 1800).collect()
+
+
+def test_windows_may_be_longer_than_a_bucket(spark):
+    width = 14400
+    rows = [(t, "A", 1, 0) for t in range(0, 86400, 1700)]
+    found = entity_features(spark.createDataFrame(rows, SCHEMA), "host", IDS, width, bucket_seconds=3600)
+    expected = {t: sum(t - width <= s <= t for s, *_ in rows) for t, *_ in rows}
+    assert {r.time: r.total_events for r in found.collect()} == expected
+    assert {r.time: r.event_1 for r in found.collect()} == expected
