@@ -15,7 +15,7 @@ def sf_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
-TABLES = ("host_log", "evtx_export", "playbook_capture", "apt_capture", "feature_feed")
+TABLES = ("host_log", "evtx_export", "playbook_capture", "apt_capture", "feature_feed", "intrusion_log")
 
 
 def duck(data_dir: str):

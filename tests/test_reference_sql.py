@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from eventlens.plans import activity, feed, modeling, profiling, timeline, users
+from eventlens.plans import activity, feed, intrusion, modeling, profiling, timeline, users
 from helpers import assert_same_rows
 from helpers import sf_dir
 
@@ -23,6 +23,8 @@ CASES = [
     (activity.benign_canonical_events, activity.BENIGN_CANONICAL_EVENTS_SQL),
     (activity.evtx_canonical_events, activity.EVTX_CANONICAL_EVENTS_SQL),
     (activity.lab_host_remap, activity.LAB_HOST_REMAP_SQL),
+    (intrusion.pass_the_hash_chains, intrusion.PASS_THE_HASH_CHAINS_SQL),
+    (intrusion.user_features_carried, intrusion.USER_FEATURES_CARRIED_SQL),
     (users.user_activity, users.USER_ACTIVITY_SQL),
     (users.user_features, users.USER_FEATURES_SQL),
     (timeline.record_seconds_of_day, timeline.SECONDS_OF_DAY_SQL),
