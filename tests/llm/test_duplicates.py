@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from eventlens.llm import jaccard, repeats
@@ -44,6 +45,17 @@ def test_near_duplicates_equal_brute_force(documents, odd_rows, monkeypatch, sma
     assert len(found) == len(odd_rows)
 
 
+def test_suffix_filter_keeps_links_and_drops_long_strangers():
+    """Sizes on both sides of a change in the number of parts."""
+    random = np.random.default_rng(1)
+    for size in (1, 60, 1023, 1024, 1100, 20000):
+        one, other = (np.unique(random.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)) for _ in range(2))
+        near = np.sort(np.concatenate([one, other[: len(one) // 4]]))  # shares 80 % or more with `one`
+        fit = jaccard._may_link([jaccard._parts(one)] * 3, [jaccard._parts(x) for x in (one, near, other)])
+        assert fit[:2].all()
+        assert size < 60 or not fit[2]
+
+
 def test_near_duplicates_of_nothing(documents):
     assert jaccard.near_duplicates(documents([])).collect() == []
 
