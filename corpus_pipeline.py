@@ -29,9 +29,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = jaccard.near_duplicates(docs)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows equal in id and text are one document, of which one row stays. Rows that
+    share only the id are documents of their own."""
+    named = docs.withColumn("name", F.xxhash64("doc_id", "text"))
+    ids = named.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+    groups = jaccard.near_duplicates(named, "name").select("name", "component_id").join(ids, "name")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "name")).alias("first"))
+    kept = named.join(first.select("first.name"), "name", "left_semi")
+    return kept.dropDuplicates(["name"]).select(docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

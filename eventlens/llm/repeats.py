@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +47,8 @@ _GRAM = np.dtype([("gram", "<u8"), ("block", "<u4"), ("many", "u1")])
 _SUFFIX = np.dtype([("id", "<i8"), ("place", "<i8"), ("near", "u1"), ("far", "u1"), ("known", "u1")])
 _SPAN = np.dtype([("id", "<i8"), ("start", "<i8"), ("end", "<i8")])
 _PLACE = np.uint64((1 << 24) - 1)
+#: Places in a document's second row start at 1 << ROW_BITS, and so on, so that a key and a place name one byte.
+ROW_BITS = 32
 
 
 def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,6 +136,13 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array(used.astype(np.int64)), "grams": pa.array(parts, pa.binary())})
 
 
+def _by_age(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of a block's rows, by key and then by text, and in this order their keys and their numbers among equal keys."""
+    order = pc.sort_indices(docs.select(["id", "text"]), sort_keys=[("id", "ascending"), ("text", "ascending")]).to_numpy()
+    ids = docs.column("id").to_numpy()[order]
+    return order, ids, np.arange(len(ids)) - np.searchsorted(ids, ids)
+
+
 _RUN = "part long, block long, suffixes binary, tails binary, lefts binary, spans binary"
 
 
@@ -141,12 +151,13 @@ def _runs(parts: int):
 
     def sorted_runs(docs: pa.Table, repeated: pa.Table) -> pa.Table:
         rows = {k: [] for k in ("part", "block", "suffixes", "tails", "lefts", "spans")}
-        docs = docs.sort_by("id").combine_chunks()
         known = [np.frombuffer(x.as_py(), _GRAM) for x in repeated.column("grams")]
         if docs.num_rows and known:
             known = np.concatenate(known)
             known = known[np.argsort(known["gram"])]
-            pieces = [_suffixes(docs.slice(a, b - a), known) for a, b in chunks(docs.column("text").combine_chunks())]
+            order, ids, number = _by_age(docs)
+            texts = docs.column("text").take(pa.array(order)).combine_chunks()
+            pieces = [_suffixes(ids[a:b], number[a:b], texts[a:b], known) for a, b in chunks(texts)]
             fixed, right, left, key, text = (np.concatenate(x) for x in zip(*pieces, strict=True))
             block = docs.column("block")[0].as_py()
             # Surroundings that an earlier anchor of the block has too are settled here.
@@ -178,9 +189,9 @@ def _runs(parts: int):
     return sorted_runs
 
 
-def _suffixes(docs: pa.Table, known: np.ndarray) -> tuple[np.ndarray, ...]:
+def _suffixes(ids: np.ndarray, number: np.ndarray, column: pa.Array, known: np.ndarray) -> tuple[np.ndarray, ...]:
     """Suffixes at repeated anchors: fixed fields, bytes to the right and (backwards) to the left, and two hashes."""
-    texts = Texts.of(docs.column("text").combine_chunks())
+    texts = Texts.of(column)
     place, first, last, grams = anchors(texts)
     at = np.minimum(np.searchsorted(known["gram"], grams), len(known) - 1)
     again = known["gram"][at] == grams
@@ -193,8 +204,8 @@ def _suffixes(docs: pa.Table, known: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.where(many, first, last)
     doc = np.searchsorted(texts.offsets, place, "right") - 1
     fixed = np.zeros(len(place), _SUFFIX)
-    fixed["id"] = docs.column("id").to_numpy()[doc]
-    fixed["place"] = place - texts.offsets[doc]
+    fixed["id"] = ids[doc]
+    fixed["place"] = (number[doc] << ROW_BITS) + place - texts.offsets[doc]
     fixed["near"], fixed["far"] = place - last, place - first
     around = texts.spans(first, last + LENGTH)
     text = mix(around ^ mix((place - first) * 256 + (last - first)))
@@ -337,9 +348,13 @@ def _equal_strings(
 def _cut(docs: pa.Table, removed: pa.Table) -> pa.Table:
     """Texts of one block without what goes."""
     spans = np.concatenate([np.zeros(0, _SPAN), *(np.frombuffer(x.as_py(), _SPAN) for x in removed.column("spans"))])
-    spans = spans[np.lexsort((spans["start"], spans["id"]))]
-    ids = docs.column("id").to_numpy()
-    begin, end = np.searchsorted(spans["id"], ids), np.searchsorted(spans["id"], ids, "right")
+    order, ids, _ = _by_age(docs)
+    row = order[np.searchsorted(ids, spans["id"]) + (spans["start"] >> ROW_BITS)]
+    by_row = np.lexsort((spans["start"], row))
+    spans, row = spans[by_row], row[by_row]
+    for side in ("start", "end"):
+        spans[side] &= (1 << ROW_BITS) - 1
+    begin, end = (np.searchsorted(row, np.arange(len(ids)), side) for side in ("left", "right"))
     out = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept")}
     for text, a, b in zip(docs.column("text"), begin, end, strict=True):
         data = (text.as_py() or "").encode()
@@ -360,11 +375,13 @@ def _cut(docs: pa.Table, removed: pa.Table) -> pa.Table:
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Columns `key`, `n_bytes`, `n_removed`, `n_spans` and `kept`, one row per document.
+    """Columns `key`, `n_bytes`, `n_removed`, `n_spans` and `kept`, one row for each row of `docs`.
 
     `n_spans` counts the maximal removed runs, and `kept` holds the remaining
-    bytes, joined; a character can be cut apart. Keys are distinct integers. A null
-    text counts as empty. The columns named in `keep` follow unchanged."""
+    bytes, joined; a character can be cut apart. Keys are integers. Rows with one key
+    count as documents of their own, in the order of their texts; of rows that are
+    equal in both, one keeps its text. A null text counts as empty. The columns named
+    in `keep` follow unchanged."""
     blocks = blocks_for(docs, text)
     keyed = docs.select(
         F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"),

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eventlens.llm import jaccard, repeats
 from eventlens.llm.graph import components
 
@@ -66,6 +67,19 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
 
 
+def prose(seed, n=60):
+    return " ".join(f"w{k}" for k in np.random.default_rng(seed).integers(0, 5000, n))
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    """Document 5 stands there twice; 7 names two texts, one of them a copy of 5."""
+    a, b, c = prose(1), prose(2), prose(3)
+    rows = [(5, a), (5, a), (7, a), (7, b), (9, c), (8, c)]
+    kept = corpus_pipeline.one_of_each_group(spark, documents(rows), "")
+    assert kept.columns == documents(rows).columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(5, a), (7, b), (8, c)]
+
+
 def expected_rest(rows):
     seen, out = set(), {}
     for i, text in sorted(rows):
@@ -90,6 +104,19 @@ def test_repeated_passages_equal_brute_force(documents, odd_rows, monkeypatch, b
     assert {r.part for r in found} == {"x"}
 
 
+@pytest.mark.parametrize("blocks", [1, 7])
+def test_first_of_rows_with_one_key_keeps_its_text(documents, monkeypatch, blocks):
+    monkeypatch.setattr(repeats, "blocks_for", lambda *_: blocks)
+    a, b, c = sorted(prose(k) for k in (1, 2, 3))
+    rows = [(5, b), (2, a), (5, b), (5, c + b), (2, a), (9, c), (5, None)]
+    found = repeats.without_repeats(documents(rows)).collect()
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept).decode()) for r in found)
+    n, m, k = len(a), len(b), len(c)
+    assert got == sorted([
+        (2, n, 0, a), (2, n, n, ""), (5, 0, 0, ""), (5, m, 0, b), (5, m, m, ""), (5, k + m, m, c), (9, k, k, ""),
+    ])
+
+
 def test_repeated_passages_of_nothing(documents):
     assert repeats.without_repeats(documents([])).collect() == []
 
