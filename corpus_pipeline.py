@@ -32,11 +32,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """The document with the smallest id of each group of near duplicates.
 
     Rows equal in id and text are one document, of which one row stays. Rows that
-    share only the id are documents of their own."""
+    share only the id are documents of their own, and so are rows without an id: they
+    stay unless they are near duplicates of a document with an id or of each other."""
     named = docs.withColumn("name", F.xxhash64("doc_id", "text"))
     ids = named.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     groups = jaccard.near_duplicates(named, "name").select("name", "component_id").join(ids, "name")
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "name")).alias("first"))
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "name")).alias("first"))
     kept = named.join(first.select("first.name"), "name", "left_semi")
     return kept.dropDuplicates(["name"]).select(docs.columns)
 

@@ -49,6 +49,8 @@ _SPAN = np.dtype([("id", "<i8"), ("start", "<i8"), ("end", "<i8")])
 _PLACE = np.uint64((1 << 24) - 1)
 #: Places in a document's second row start at 1 << ROW_BITS, and so on, so that a key and a place name one byte.
 ROW_BITS = 32
+#: Stands for a null key, which comes last.
+NO_KEY = (1 << 63) - 1
 
 
 def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,8 +140,10 @@ def _repeated(table: pa.Table) -> pa.Table:
 
 def _by_age(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of a block's rows, by key and then by text, and in this order their keys and their numbers among equal keys."""
-    order = pc.sort_indices(docs.select(["id", "text"]), sort_keys=[("id", "ascending"), ("text", "ascending")]).to_numpy()
-    ids = docs.column("id").to_numpy()[order]
+    ids = pc.fill_null(docs.column("id"), NO_KEY)
+    named = pa.table({"id": ids, "text": docs.column("text")})
+    order = pc.sort_indices(named, sort_keys=[("id", "ascending"), ("text", "ascending")]).to_numpy()
+    ids = ids.to_numpy()[order]
     return order, ids, np.arange(len(ids)) - np.searchsorted(ids, ids)
 
 
@@ -315,7 +319,7 @@ def _equal_strings(
     """Spans of all strings around the anchors that also start earlier."""
     by_left = _order(left)
     shared = _shared(left[by_left])
-    age = np.lexsort((fixed["place"], fixed["id"]))
+    age = np.lexsort((fixed["place"], block, fixed["id"]))  # documents without a key are in several blocks
     age = age[near[age]]
     found = []
     for before in range(REACH + 1):
@@ -335,7 +339,7 @@ def _equal_strings(
     start = fixed["place"][which] - before
     order = np.lexsort((start, fixed["id"][which], block[which]))
     which, start = which[order], start[order]
-    same = fixed["id"][which][1:] == fixed["id"][which][:-1]
+    same = (fixed["id"][which][1:] == fixed["id"][which][:-1]) & (block[which][1:] == block[which][:-1])
     new = np.flatnonzero(np.append(True, ~same | (start[1:] > start[:-1] + LENGTH))) if len(which) else np.zeros(0, np.int64)
     spans = np.empty(len(new), _SPAN)
     spans["id"], spans["start"] = fixed["id"][which[new]], start[new]
@@ -380,11 +384,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     `n_spans` counts the maximal removed runs, and `kept` holds the remaining
     bytes, joined; a character can be cut apart. Keys are integers. Rows with one key
     count as documents of their own, in the order of their texts; of rows that are
-    equal in both, one keeps its text. A null text counts as empty. The columns named
-    in `keep` follow unchanged."""
+    equal in both, one keeps its text. Rows with a null key are documents as well and
+    come after all others, in a fixed order. A null text counts as empty. The columns
+    named in `keep` follow unchanged."""
     blocks = blocks_for(docs, text)
+    spread = F.xxhash64(key, F.when(F.col(key).isNull(), F.col(text)))
     keyed = docs.select(
-        F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"),
+        F.pmod(spread, F.lit(blocks)).alias("block"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"),
         *(F.col(c).alias(f"keep_{k}") for k, c in enumerate(keep)),
     )
     grams = keyed.select("block", "text").mapInArrow(_anchor_grams(blocks), "bucket long, grams binary")

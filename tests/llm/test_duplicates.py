@@ -80,6 +80,13 @@ def test_one_row_of_each_group_stays(spark, documents):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(5, a), (7, b), (8, c)]
 
 
+def test_documents_without_an_id_stay_unless_they_are_copies(spark, documents):
+    a, b, c = prose(1), prose(2), prose(3)
+    rows = [(None, a), (5, a), (None, b), (None, c), (None, c), (None, None), (6, None)]
+    kept = corpus_pipeline.one_of_each_group(spark, documents(rows), "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted([("5", a), ("None", b), ("None", c), ("None", "None"), ("6", "None")])
+
+
 def expected_rest(rows):
     seen, out = set(), {}
     for i, text in sorted(rows):
@@ -117,6 +124,21 @@ def test_first_of_rows_with_one_key_keeps_its_text(documents, monkeypatch, block
     ])
 
 
+@pytest.mark.parametrize("blocks", [1, 7])
+def test_passages_of_documents_without_a_key_stay_once(documents, monkeypatch, blocks):
+    monkeypatch.setattr(repeats, "blocks_for", lambda *_: blocks)
+    known, new = prose(1), prose(2)
+    ends = [letter + prose(k) for k, letter in enumerate("abcdefghijkl", 3)]
+    rows = [(None, new + end) for end in ends] + [(None, known), (5, known), (None, None)]
+    found = repeats.without_repeats(documents(rows)).collect()
+    assert len(found) == len(rows)
+    kept = [(r.doc_id, bytes(r.kept).decode()) for r in found]
+    assert [i for i, text in kept if known in text] == [5]
+    assert sum(new in text for _, text in kept) == 1
+    assert all(sum(end in text for _, text in kept) == 1 for end in ends)
+    assert sum(len(text) for _, text in kept) == len(known) + len(new) + sum(map(len, ends))
+
+
 def test_repeated_passages_of_nothing(documents):
     assert repeats.without_repeats(documents([])).collect() == []
 
