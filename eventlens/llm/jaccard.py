@@ -1,7 +1,8 @@
-"""Near-duplicate documents: an exact Jaccard join on word shingles.
+"""Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 Two documents link when their sets of distinct five-word shingles overlap by at
-least the threshold. The join finds every link without comparing all pairs:
+least the threshold. The join finds the exact groups that links connect, without
+comparing all pairs. It does not find every link inside a large group:
 
 1. Documents with equal sets form one class; only classes are compared.
 2. Shingles are put in a global order, rare ones first. Two sets that link must
@@ -23,7 +24,7 @@ as many comparisons as it has members.
 
 The order uses shingle frequencies from a fixed-size table of counters, summed
 over all documents. It only decides how few candidates there are: any order gives
-the same links.
+the same groups.
 """
 
 from __future__ import annotations
@@ -238,7 +239,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Columns `key`, `n_shingles` and `component_id`, one row per document.
 
     `component_id` is the smallest key reachable over links, the document's own
-    included. Keys are distinct integers. Null texts and texts without words have
+    included. Keys are integers, and rows with one key have one text. Null texts and texts without words have
     no shingles and link with nothing. Other columns are ignored."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     profiles = stored(texts.mapInArrow(_profiles, "id long, size long, class long, parts binary"), "profiles")
