@@ -43,6 +43,7 @@ class Words:
     word: np.ndarray  # hashed word of each distinct word
     trigram: np.ndarray  # hashed trigrams of the distinct words, one after the other
     begin: np.ndarray  # where each distinct word's trigrams begin
+    name: np.ndarray  # full hash of each distinct word, in rising order
 
     @classmethod
     def of(cls, texts: Texts) -> Words:
@@ -50,7 +51,7 @@ class Words:
         for _ in range(2):  # punctuation around a word is no part of it
             ends = ends - (_EDGE[texts.data[ends - 1]] & (ends - starts > 1))
             starts = starts + (_EDGE[texts.data[starts]] & (ends - starts > 1))
-        _, at, row = np.unique(texts.spans(starts, ends, lower=True), return_index=True, return_inverse=True)
+        name, at, row = np.unique(texts.spans(starts, ends, lower=True), return_index=True, return_inverse=True)
         word = (texts.spans(starts, ends, lower=True)[at] >> np.uint64(64 - WORD_BITS)).astype(np.int64)
         size = (ends - starts)[at]
         begin = np.concatenate([[0], np.cumsum(size)])[:-1]
@@ -61,18 +62,37 @@ class Words:
         before = np.where(step == 0, 32, data[here - 1])
         after = np.where(last, 32, data[np.minimum(here + 1, len(data) - 1)])
         code = ((before * 0x01000193 ^ data[here]) * 0x01000193 ^ after) * 0x9E3779B1 & 0xFFFFFFFF
-        return cls(row, first, word, (code >> (32 - TRIGRAM_BITS)).astype(np.int64), begin)
+        return cls(row, first, word, (code >> (32 - TRIGRAM_BITS)).astype(np.int64), begin, name)
+
+    @classmethod
+    def of_many(cls, column: pa.Array) -> Words:
+        """The words of all texts, read a few megabytes at a time to save memory."""
+        parts = [cls.of(Texts.of(column[start:end])) for start, end in chunks(column)]
+        name, at, place = np.unique(np.concatenate([x.name for x in parts]), return_index=True, return_inverse=True)
+        places = np.split(place, np.cumsum([len(x.name) for x in parts])[:-1])
+        words = np.cumsum([0, *(len(x.row) for x in parts)])
+        trigrams = np.cumsum([0, *(len(x.trigram) for x in parts)])
+        first = [x.first[:-1] + n for x, n in zip(parts, words[:-1], strict=True)]
+        every = cls(
+            np.concatenate([p[x.row] for x, p in zip(parts, places, strict=True)]), np.concatenate([*first, words[-1:]]),
+            np.concatenate([x.word for x in parts]), np.concatenate([x.trigram for x in parts]),
+            np.concatenate([x.begin + n for x, n in zip(parts, trigrams[:-1], strict=True)]), np.concatenate([x.name for x in parts]),
+        )
+        return every.only(at)
+
+    def only(self, used: np.ndarray) -> Words:
+        """With the given ones of the distinct words; `row` is left as it is."""
+        size = np.diff(np.append(self.begin, len(self.trigram)))[used]
+        begin = np.cumsum(size) - size
+        at = np.repeat(self.begin[used] - begin, size) + np.arange(size.sum())
+        return Words(self.row, self.first, self.word[used], self.trigram[at], begin, self.name[used])
 
     def among(self, rows: np.ndarray) -> tuple[Words, np.ndarray]:
         """Only the distinct words that some windows use, and the windows with their rows in these."""
         used, place = np.unique(rows, return_inverse=True)
         if used[0] < 0:
             used, place = used[1:], place - 1
-        ends = np.append(self.begin, len(self.trigram))
-        size = ends[used + 1] - ends[used]
-        begin = np.cumsum(size) - size
-        at = np.repeat(ends[used] - begin, size) + np.arange(size.sum())
-        return Words(self.row, self.first, self.word[used], self.trigram[at], begin), place.reshape(rows.shape)
+        return self.only(used), place.reshape(rows.shape)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct-word rows of every window, -1 where it has no word, and each window's text."""
@@ -238,7 +258,7 @@ def train(pairs: list[tuple[str, int]], epochs: int = 8, batch: int = 64, rate:
         network.weights["out"][:] = 0
         network.weights["bias"][:] = 4 if labels.any() else -4
         return network
-    words = Words.of(Texts.of(pa.array([x for x, _ in pairs], pa.large_string())))
+    words = Words.of_many(pa.array([x for x, _ in pairs], pa.large_string()))
     rows, text = words.windows()
     rng = np.random.default_rng(seed)
     guess = np.append(_first_guess(words, labels), 0)
@@ -257,7 +277,7 @@ def train(pairs: list[tuple[str, int]], epochs: int = 8, batch: int = 64, rate:
     return network
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = 1500) -> Network:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", per_label: int = 2000) -> Network:
     """Train on at most `per_label` labelled texts of each label."""
     labelled = docs.select(key, text).join(labels.select(key, label), key)
     return train(labelled_sample(labelled, key, text, label, per_label))

@@ -121,3 +121,12 @@ def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "quality").dropna()
     found = jobs.document_quality(spark, folder).where("not base_failed").join(labels, "doc_id").where(F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
     assert found.agg(F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.95
+
+
+def test_words_read_in_parts_equal_those_read_at_once(odd_rows, monkeypatch):
+    column = toxicity.pa.array([t for _, t in odd_rows] + ["One, ONE (two)"], toxicity.pa.large_string())
+    whole = toxicity.Words.of(toxicity.Texts.of(column))
+    monkeypatch.setattr(toxicity, "chunks", lambda x: [(k, min(k + 4, len(x))) for k in range(0, len(x), 4)])
+    parts = toxicity.Words.of_many(column)
+    for field in vars(whole):
+        assert np.array_equal(getattr(whole, field), getattr(parts, field)), field
