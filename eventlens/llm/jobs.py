@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import jaccard, langid, packing, quality, repeats, segment, toxicity
+from eventlens.llm import alignment, jaccard, langid, packing, quality, repeats, segment, toxicity
 from eventlens.llm.sampling import fold
 
 #: Score from which a document counts as toxic.
@@ -67,3 +67,12 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str |
     The vocabulary defaults to the SentencePiece file in the folder that TOKENIZER_DIR names."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segment.encode(table(spark, data_dir, "documents"), model_file)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how common its pairs of tokens are.
+
+    The vocabularies lie in `folder`, which defaults to the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return alignment.document_links(alignment.align(table(spark, data_dir, "documents"), *files))
