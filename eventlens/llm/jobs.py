@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import alignment, jaccard, langid, packing, quality, repeats, segment, toxicity
+from eventlens.llm import alignment, discriminant, jaccard, langid, packing, quality, repeats, segment, toxicity
 from eventlens.llm.sampling import fold
 
 #: Score from which a document counts as toxic.
@@ -76,3 +76,11 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or os.environ["TOKENIZER_DIR"]
     files = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     return alignment.document_links(alignment.align(table(spark, data_dir, "documents"), *files))
+
+
+def document_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one; a third of the documents is held out from training to measure this."""
+    measured = discriminant.measure(table(spark, data_dir, "documents")).withColumn("held_out", fold("doc_id", 3) == 1)
+    model = discriminant.fit(measured.where("not held_out"), table(spark, data_dir, "labels"))
+    scored = measured.select("doc_id", "held_out", discriminant.quality(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
