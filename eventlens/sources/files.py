@@ -1,7 +1,7 @@
 """JSON-lines and CSV sources and sinks for exported logs.
 
-Readers always take a declared schema: inference costs a full extra scan and
-guesses types (a time-of-record text column would become a timestamp).
+Readers take a declared schema. Where nobody has declared one, ``sources.intake``
+finds it from all rows; Spark's own inference would turn text times into timestamps.
 Writers write in parallel, one file per task, unless one file is asked for.
 """
 
@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it in expressions, dots and all."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def read_json_logs(spark: SparkSession, path: str, schema: StructType,
                    case_sensitive: bool = True) -> DataFrame:
     """Scan JSON lines with a declared schema; absent fields read as null.
@@ -27,7 +32,7 @@ def read_json_logs(spark: SparkSession, path: str, schema: StructType,
               .option("multiLine", "false")
               .json(path))
         # Resolve the plan while the setting is in force.
-        df = df.select(*[df[f.name] for f in schema.fields])
+        df = df.select(*[df[quoted(f.name)] for f in schema.fields])
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
     return df
@@ -40,15 +45,12 @@ def read_json_logs(spark: SparkSession, path: str, schema: StructType,
 _UNQUOTED_EMPTY = "\u0000\u0001null\u0001\u0000"
 
 
-def read_csv_logs(spark: SparkSession, path: str, schema: StructType,
-                  header: bool = True) -> DataFrame:
-    """Scan CSV with a declared schema; headerless files bind by position.
+def csv_reader(spark: SparkSession, header: bool = True):
+    """A reader for CSV as :func:`write_table` writes it, with no schema set.
 
     Quoted fields may hold commas, quotes and line breaks. An empty quoted
-    string stays an empty string and an unquoted empty field reads as null,
-    matching how :func:`write_table` writes them.
-    """
-    return (spark.read.schema(schema)
+    string stays an empty string and an unquoted empty field reads as null."""
+    return (spark.read
             .option("header", "true" if header else "false")
             .option("multiLine", "true")
             .option("escape", '"')
@@ -56,9 +58,15 @@ def read_csv_logs(spark: SparkSession, path: str, schema: StructType,
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("enforceSchema", "true" if not header else "false")
-            .option("mode", "FAILFAST")
-            .csv(path))
+            .option("maxCharsPerColumn", "-1")
+            .option("mode", "FAILFAST"))
+
+
+def read_csv_logs(spark: SparkSession, path: str, schema: StructType,
+                  header: bool = True) -> DataFrame:
+    """Scan CSV with a declared schema; headerless files bind by position, and
+    a header must name the schema's columns in order."""
+    return csv_reader(spark, header).schema(schema).option("enforceSchema", "true" if not header else "false").csv(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True,
