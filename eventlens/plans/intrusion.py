@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.constants import HOST_WINDOW_SECONDS, USER_EVENT_IDS, USER_WINDOW_SECONDS
+from eventlens.operators.reach import earliest_arrival, latest_before
 from eventlens.operators.rolling import DEFAULT_BUCKET_SECONDS, rolling_profile
+from eventlens.plans.feed import BATCH_ALERTS_SQL, batch_alerts
 from eventlens.sources.tables import read_table
 
 LOGON, PRIVILEGES = 4624, 4672
@@ -104,3 +106,48 @@ WITH counted AS (SELECT *, count(*) OVER w AS total_events, {_COUNTS} FROM ({_LO
 carried AS (SELECT Time AS time, UserName AS username, total_events, is_malicious, EventID, {_CARRIED} FROM counted {_WINDOW})
 SELECT DISTINCT * EXCLUDE (EventID) FROM carried WHERE EventID IN ({", ".join(map(str, USER_EVENT_IDS))})
 """
+
+
+def incident_scope(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Every host that intruders could have reached from the alerted ones, since when, and the accounts at risk there.
+
+    An alerted host is exposed from its first alert on. Whoever shows up in an
+    exposed host's log is at risk from then on, and a remote logon of such an
+    account from there exposes the host that it leads to. Whether a logon
+    counts depends on the source host's exposure alone: it must not be later
+    than the account's last appearance there before the logon."""
+    logs = labelled_logs(spark, data_dir).select("Time", "EventID", "UserName", "LogHost", "Source")
+    seen = logs.where("UserName is not null and LogHost is not null")
+    logons = logs.where((F.col("EventID") == LOGON) & (F.col("Source") != F.col("LogHost")) & F.col("UserName").isNotNull())
+    logons = logons.select(F.col("Source").alias("host"), F.col("UserName").alias("username"), F.col("LogHost").alias("target"), F.col("Time").alias("time")).distinct()
+    present = seen.select(F.col("LogHost").alias("host"), F.col("UserName").alias("username"), F.col("Time").alias("time"))
+    links = latest_before(logons, present, ["host", "username"]).select(
+        F.col("host").alias("source"), "target", F.col("latest").alias("until"), F.col("time").alias("arrives"))
+
+    alerted = batch_alerts(spark, data_dir, model).groupBy("host").agg(F.min("time").alias("since"))
+    exposed = earliest_arrival(alerted.select(F.col("host").alias("node"), "since"), links)
+    exposed = exposed.select(F.col("node").alias("host"), F.col("since").alias("exposed_at"))
+    last_seen = present.groupBy("host", "username").agg(F.max("time").alias("last"))
+    accounts = last_seen.join(exposed, "host").where("last >= exposed_at").groupBy("host").agg(F.count("*").alias("accounts"))
+    named = alerted.select("host", F.lit(True).alias("alerted"))
+    found = exposed.join(named, "host", "left").join(accounts, "host", "left")
+    return found.select("host", "exposed_at", F.coalesce("alerted", F.lit(False)).alias("alerted"), F.coalesce("accounts", F.lit(0)).alias("accounts"))
+
+
+INCIDENT_SCOPE_SQL = f"""
+WITH RECURSIVE logs AS (
+  SELECT Time, EventID, LogHost, UserName, Source FROM host_log UNION SELECT Time, EventID, LogHost, UserName, Source FROM intrusion_log),
+alerted AS MATERIALIZED (SELECT host, min(time) AS since FROM ({BATCH_ALERTS_SQL}) a GROUP BY host),
+logons AS MATERIALIZED (
+  SELECT DISTINCT l.Source, l.LogHost, l.Time, p.Time AS present
+  FROM logs l ASOF JOIN (SELECT DISTINCT LogHost, UserName, Time FROM logs) p
+  ON p.LogHost = l.Source AND p.UserName = l.UserName AND p.Time <= l.Time
+  WHERE l.EventID = 4624 AND l.Source <> l.LogHost),
+exposed(host, since) AS (
+  SELECT host, since FROM alerted
+  UNION SELECT l.LogHost, CAST(l.Time AS DOUBLE) FROM exposed e JOIN logons l ON l.Source = e.host AND l.present >= e.since),
+first AS (SELECT host, min(since) AS exposed_at FROM exposed GROUP BY host)
+SELECT f.host, f.exposed_at, f.host IN (SELECT host FROM alerted) AS alerted, count(DISTINCT l.UserName) AS accounts
+FROM first f LEFT JOIN logs l ON l.LogHost = f.host AND l.Time >= f.exposed_at
+GROUP BY f.host, f.exposed_at
+"""

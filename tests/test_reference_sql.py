@@ -25,6 +25,7 @@ CASES = [
     (activity.lab_host_remap, activity.LAB_HOST_REMAP_SQL),
     (intrusion.pass_the_hash_chains, intrusion.PASS_THE_HASH_CHAINS_SQL),
     (intrusion.user_features_carried, intrusion.USER_FEATURES_CARRIED_SQL),
+    (intrusion.incident_scope, intrusion.INCIDENT_SCOPE_SQL),
     (users.user_activity, users.USER_ACTIVITY_SQL),
     (users.user_features, users.USER_FEATURES_SQL),
     (timeline.record_seconds_of_day, timeline.SECONDS_OF_DAY_SQL),
