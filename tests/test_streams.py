@@ -5,11 +5,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from eventlens.plans import activity, feed
+import pytest
+
+from eventlens.plans import activity, feed, streams
 from eventlens.streaming.activity import host_log_stream, latest_activity, start_activity_stream
 from eventlens.streaming.feed import read_alerts, read_messages, start_alert_stream
-from helpers import rows_of
-from helpers import sf_dir
+from eventlens.streaming.rates import latest_rates, start_rate_stream
+from helpers import assert_same_rows, rows_of, sf_dir
 
 
 def _split_table(src, folder, parts, names):
@@ -72,3 +74,27 @@ def test_activity_stream_with_lateness_bound(spark):
     start_activity_stream(host_log_stream(spark, src, max_files_per_trigger=1), f"{work}/sink",
                           f"{work}/ck", max_lateness_seconds=25200).awaitTermination()
     _same(latest_activity(spark, f"{work}/sink"), activity.all_host_activity(spark, data))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_alert_rates_match_reference_sql(spark, scale):
+    assert_same_rows(streams.alert_rate_by_host(spark, sf_dir(scale)), streams.ALERT_RATE_BY_HOST_SQL, sf_dir(scale))
+
+
+def test_alert_rates_with_late_messages_and_restart(spark):
+    data = sf_dir("sf0.01")
+    src = tempfile.mkdtemp(prefix="feed-src-")
+    work = tempfile.mkdtemp(prefix="feed-run-")
+    staged = tempfile.mkdtemp(prefix="feed-all-")
+    _split_table(f"{data}/feature_feed.parquet", staged, 4, lambda i: f"part-{i}.parquet")
+    counts = []
+    for parts in (range(3, 1, -1), range(2), ()):  # the latest messages come first; the last run finds nothing new
+        for i in parts:
+            os.link(f"{staged}/part-{i}.parquet", f"{src}/part-{i}.parquet")
+        for q in start_rate_stream(read_messages(spark, src, max_files_per_trigger=1), f"{work}/sink", f"{work}/ck"):
+            q.awaitTermination()
+        counts.append(latest_rates(spark, f"{work}/sink").selectExpr("sum(messages)").first()[0])
+    assert counts[0] < counts[1] == counts[2]
+    assert_same_rows(latest_rates(spark, f"{work}/sink"), streams.ALERT_RATE_BY_HOST_SQL, data)
+    assert latest_rates(spark, f"{work}/sink").selectExpr("sum(alerts)").first()[0] == feed.batch_alerts(spark, data).count()
+    assert spark.read.parquet(f"{work}/sink/rejects").count() == feed.feed_rejects(spark, data).count()
