@@ -20,7 +20,7 @@ from eventlens.models import classifiers, evaluate
 from eventlens.models.novelty import fit_one_class
 from eventlens.models.oversample import smote
 from eventlens.models.pca import principal_axes, project
-from eventlens.models.prepare import column_moments, split, standardize_exprs
+from eventlens.models.prepare import column_moments, split, standardize_exprs, stratified_split
 from eventlens.operators.neighbors import knn, majority_vote
 from eventlens.plans.activity import evtx_features, host_features, model_table, playbook_features
 from eventlens.session import cut_lineage, scratch_path
@@ -195,7 +195,23 @@ def one_class_novelty(spark: SparkSession, data_dir: str, nu: float = 0.01, host
     z = standardize_exprs(column_moments(table, FEATURES))
     rows = cut_lineage(table.select(*KEYS, F.array(*[z[c] for c in FEATURES]).alias("features")))
     detector = fit_one_class(rows.where(F.col("is_malicious") == 0), "features", len(FEATURES), nu=nu)
-    return detector.transform(rows, "features").select(*KEYS, "prediction")
+    return detector.transform(rows).select(*KEYS, "prediction")
+
+
+def one_class_holdout(spark: SparkSession, data_dir: str, nu: float = 0.008, test: float = 0.3, seed: int = 2,
+                      hosts=TARGET_HOSTS) -> DataFrame:
+    """The one-class detector as an attack detector on held-out rows.
+
+    The table is split first. The z-score and the detector are learnt from the
+    benign training rows. A test row that it finds novel counts as an attack.
+    One row: the four counts, accuracy, and precision, recall and F1 of attacks."""
+    table = cut_lineage(stratified_split(cut_lineage(model_table(spark, data_dir, hosts)), KEYS, "is_malicious", test, seed))
+    normal = (F.col("split") == "train") & (F.col("is_malicious") == 0)
+    z = standardize_exprs(column_moments(table.where(normal), FEATURES))
+    rows = table.select("is_malicious", "split", F.array(*[z[c] for c in FEATURES]).alias("features"))
+    judged = fit_one_class(rows.where(normal), "features", len(FEATURES), nu=nu).transform(rows.where(F.col("split") == "test"))
+    judged = judged.select(F.col("is_malicious").alias("label"), (F.col("prediction") == -1).cast("int").alias("prediction"))
+    return evaluate.binary_counts(judged)
 
 
 # ---------------------------------------------------------------- capture novelty
@@ -211,7 +227,7 @@ class CaptureDetector:
         vectors = cut_lineage(self._vectors(ratios))
         self.axes = principal_axes(vectors, "features", len(EVENT_FEATURES), k=2, centred=True)
         pcs = cut_lineage(project(vectors, "features", self.axes).select(F.array("pc1", "pc2").alias("pcs")))
-        self.detector = fit_one_class(pcs, "pcs", 2, nu=nu)
+        self.detector = fit_one_class(pcs, "pcs", 2, nu=nu, out="novelty")
 
     def _vectors(self, ratios: DataFrame) -> DataFrame:
         z = standardize_exprs(self.moments)
@@ -222,7 +238,7 @@ class CaptureDetector:
         ``novelty`` (+1 inlier, -1 outlier)."""
         scored = project(self._vectors(event_ratios(features, EVENT_FEATURES)), "features", self.axes)
         scored = scored.withColumn("pcs", F.array("pc1", "pc2"))
-        flagged = self.detector.transform(scored, "pcs", out="novelty")
+        flagged = self.detector.transform(scored)
         return (flagged.withColumn("component_outlier", F.col("pc1") > self.threshold)
                 .drop("features", "pcs", "novelty_score"))
 

@@ -123,7 +123,7 @@ def test_one_class_flags_about_nu(spark):
     df = spark.createDataFrame([([float(x) for x in v],) for v in normal], "v array<double>")
     model = fit_one_class(df, "v", 3, nu=0.05, iterations=10)
     far = spark.createDataFrame([([8.0, 8.0, 8.0],), ([0.0, 0.0, 0.0],)], "v array<double>")
-    share = model.transform(df, "v").where("prediction = -1").count() / 3000
+    share = model.transform(df).where("prediction = -1").count() / 3000
     assert 0.02 <= share <= 0.1
-    flags = [r.prediction for r in model.transform(far, "v").collect()]
+    flags = [r.prediction for r in model.transform(far).collect()]
     assert flags == [-1, 1]
