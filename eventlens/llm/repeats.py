@@ -46,6 +46,8 @@ MANY_BLOCKS = 5000
 _GRAM = np.dtype([("gram", "<u8"), ("block", "<u4"), ("many", "u1")])
 _SUFFIX = np.dtype([("id", "<i8"), ("place", "<i8"), ("near", "u1"), ("far", "u1"), ("known", "u1")])
 _SPAN = np.dtype([("id", "<i8"), ("start", "<i8"), ("end", "<i8")])
+#: Strings looked at together: a place among them takes 24 bits.
+_SLICE = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 #: Places in a document's second row start at 1 << ROW_BITS, and so on, so that a key and a place name one byte.
 ROW_BITS = 32
@@ -53,6 +55,16 @@ ROW_BITS = 32
 NO_KEY = (1 << 63) - 1
 
 
+def _least(grams: np.ndarray) -> np.ndarray:
+    """Place of the smallest gram among each one and the REACH that follow it; of equal ones the first."""
+    least = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64)
+    width = 1
+    while 2 * width <= REACH + 1:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return (np.minimum(least[: len(grams) - REACH], least[REACH + 1 - width :]) & _PLACE).astype(np.int64)
+
+
 def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor positions in the data, the first and last start of the strings they stand for, and their grams' hashes."""
     n = len(texts.data)
@@ -60,16 +72,9 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     total = texts.prefix_hashes()
     grams = mix((total[GRAM:] - total[:-GRAM]) * powers(n + 1, inverse=True)[: n - GRAM + 1])
-    least = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64) & _PLACE
-    width = 1
-    while 2 * width <= REACH + 1:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    least = np.minimum(least[: n - LENGTH + 1], least[REACH + 1 - width :])
-    start = np.arange(len(least))
-    # The lowest 24 bits of the position are known, and it lies within reach of the start.
-    place = start + ((least & _PLACE).astype(np.int64) - start & int(_PLACE))
-    whole = np.zeros(len(least), bool)
+    place = np.concatenate([_least(grams[a : a + _SLICE + REACH]) + a for a in range(0, n - LENGTH + 1, _SLICE)])
+    start = np.arange(len(place))
+    whole = np.zeros(len(place), bool)
     for a, b in zip(texts.offsets[:-1], texts.offsets[1:], strict=True):
         whole[a : max(a, b - LENGTH + 1)] = True
     start, place = start[whole], place[whole]
