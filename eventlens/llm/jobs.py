@@ -48,9 +48,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of byte-level tokens, each text followed by an end mark."""
-    docs = table(spark, data_dir, "documents")
-    return packing.pack(docs.select("doc_id", packing.byte_tokens("text").alias("tokens")), "tokens")
+    """All documents as training sequences of byte-level tokens, each text followed by an end mark."""
+    return packing.sequences(table(spark, data_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, ShortType, StructField, StructType
 
 LENGTHS = (1024, 2048, 4096, 8192, 16384)
 #: Tokens that are packed together in one task.
@@ -91,3 +93,60 @@ def pack(docs: DataFrame, tokens: str, key: str = "doc_id", lengths: Sequence[in
 def byte_tokens(text: str) -> Column:
     """Number of byte-level tokens of a text and its end mark."""
     return F.coalesce(F.octet_length(text), F.lit(0)) + 1
+
+
+#: Ends every document. The other byte-level tokens are the bytes of its text.
+END = 256
+#: Tokens that are packed into filled sequences in one task, which holds their text.
+FILL_TOKENS = 1 << 23
+
+
+def _pieces(docs: DataFrame, key: str, text: str, most: int) -> DataFrame:
+    """Texts in pieces of at most `most` tokens, as bytes; `ends` marks the piece that takes the end mark as well."""
+    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    last = F.floor(F.octet_length(data) / most).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(
+        (k.cast("long") * most).alias("start"), F.substring(data, k * most + 1, F.lit(most)).alias("data"), (k == last).alias("ends")))
+    return docs.select(F.col(key).alias("id"), F.inline(cut))
+
+
+def sequences(docs: DataFrame, key: str = "doc_id", text: str = "text", lengths: Sequence[int] = LENGTHS) -> DataFrame:
+    """Training sequences filled with the byte-level tokens of all texts, each text followed by END.
+
+    Columns `sequence_id`, `sequence_length` (the permitted length to pad to), `tokens` and
+    `documents`: for each piece of a document in the sequence its `key`, `start` (the piece's
+    first token in the document), `offset` in the sequence and `n_tokens`. A document longer
+    than the greatest length is cut into pieces. Every row of `docs` is packed once, whether
+    its key is null or repeated, and a null text counts as empty. Other columns are ignored."""
+    most = max(lengths)
+    # A piece weighs its tokens, and something for its own handling: very many empty texts are no small group.
+    total = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 16)).first()[0] or 0
+    groups = total // FILL_TOKENS + 1
+    pieces = _pieces(docs, key, text, most).withColumn("group", F.floor(F.rand(0) * groups))
+
+    def filled(table: pa.Table) -> pa.Table:
+        size = pc.add(pc.binary_length(table.column("data")), table.column("ends").cast(pa.int32()))
+        table = table.append_column("n_tokens", size).sort_by([("n_tokens", "descending"), ("id", "ascending"), ("start", "ascending"), ("data", "ascending")])
+        sequence, offset, length = best_fit(table.column("n_tokens").to_pylist(), lengths)
+        sequence, offset = np.array(sequence, np.int64), np.array(offset, np.int64)
+        order = np.lexsort((offset, sequence))
+        table, sequence, offset = table.take(pa.array(order)), sequence[order], offset[order]
+        size = table.column("n_tokens").to_numpy().astype(np.int64)
+        tokens = np.full(size.sum(), END, np.int16)
+        is_text = np.ones(len(tokens), bool)
+        is_text[np.cumsum(size)[table.column("ends").to_numpy()] - 1] = False
+        tokens[is_text] = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
+        first = np.flatnonzero(np.diff(sequence, prepend=-1))
+        begin = np.append(np.cumsum(size)[first] - size[first], len(tokens)).astype(np.int32)
+        columns = [table.column("id").combine_chunks(), table.column("start").combine_chunks(), pa.array(offset), pa.array(size)]
+        documents = pa.StructArray.from_arrays(columns, [key, "start", "offset", "n_tokens"])
+        return pa.table({
+            "sequence_id": table.column("group").to_numpy()[first] << 32 | sequence[first], "sequence_length": np.array(length, np.int64),
+            "tokens": pa.ListArray.from_arrays(begin, pa.array(tokens)),
+            "documents": pa.ListArray.from_arrays(np.append(first, len(size)).astype(np.int32), documents),
+        })
+
+    piece = StructType([StructField(key, docs.schema[key].dataType), *(StructField(c, LongType()) for c in ("start", "offset", "n_tokens"))])
+    kind = StructType([StructField("sequence_id", LongType()), StructField("sequence_length", LongType()),
+                       StructField("tokens", ArrayType(ShortType())), StructField("documents", ArrayType(piece))])
+    return pieces.groupBy("group").applyInArrow(filled, kind)
