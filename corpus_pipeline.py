@@ -34,12 +34,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows equal in id and text are one document, of which one row stays. Rows that
     share only the id are documents of their own, and so are rows without an id: they
     stay unless they are near duplicates of a document with an id or of each other."""
-    named = docs.withColumn("name", F.xxhash64("doc_id", "text"))
-    ids = named.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    groups = jaccard.near_duplicates(named, "name").select("name", "component_id").join(ids, "name")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "name")).alias("first"))
-    kept = named.join(first.select("first.name"), "name", "left_semi")
-    return kept.dropDuplicates(["name"]).select(docs.columns)
+    names = docs.select(F.xxhash64("doc_id", "text").alias("name"), "doc_id", "text")
+    ids = names.groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    groups = jaccard.near_duplicates(names, "name").select("name", "component_id").distinct().join(ids, "name")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "name", "rows")).alias("first"))
+    first = stored(first.select("first.name", F.col("first.rows").alias("rows")), "first-documents")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("name"), F.struct(*docs.columns).alias("row"))
+    once = rows.join(first.where("rows = 1"), "name", "left_semi")
+    more = rows.join(first.where("rows > 1"), "name", "left_semi").dropDuplicates(["name"])  # few rows are repeated
+    return once.unionAll(more).select("row.*")
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,14 +52,16 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     def decoded(column: pa.Array) -> pa.Array:
         return pa.array([x.as_py().decode("utf-8", "ignore") for x in column], pa.string())
 
-    rest = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    kept = repeats.without_repeats(docs, keep=rest).withColumn("text", decoded("kept"))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = repeats.without_repeats(docs.select("doc_id", "text", F.struct("doc_id", *rest).alias("row")), keep=("row",))
+    kept = kept.select("row", decoded("kept").alias("text"))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*({"text": F.col("text"), "n_chars": n_chars}.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's place in the training sequences."""
-    return packing.pack(docs.select("doc_id", packing.byte_tokens("text").alias("tokens")), "tokens")
+    """Training sequences of byte-level tokens, with the borders of the documents in them."""
+    return packing.sequences(docs)
 
 
 STAGES = [
