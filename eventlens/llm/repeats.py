@@ -354,8 +354,8 @@ def _equal_strings(
     return list(zip(used.tolist(), np.split(spans, at[1:]), strict=True)) if len(spans) else []
 
 
-def _cut(docs: pa.Table, removed: pa.Table) -> pa.Table:
-    """Texts of one block without what goes."""
+def _cut(docs: pa.Table, removed: pa.Table, decode: bool) -> pa.Table:
+    """Texts of one block without what goes, as bytes or decoded."""
     spans = np.concatenate([np.zeros(0, _SPAN), *(np.frombuffer(x.as_py(), _SPAN) for x in removed.column("spans"))])
     order, ids, _ = _by_age(docs)
     row = order[np.searchsorted(ids, spans["id"]) + (spans["start"] >> ROW_BITS)]
@@ -376,18 +376,19 @@ def _cut(docs: pa.Table, removed: pa.Table) -> pa.Table:
             removed_bytes += max(0, stop - at)
             at = max(at, stop)
         pieces.append(data[at:])
-        for k, v in zip(out, (len(data), removed_bytes, count, b"".join(pieces)), strict=True):
+        for k, v in zip(out, (len(data), removed_bytes, count, b"".join(pieces).decode("utf-8", "ignore") if decode else b"".join(pieces)), strict=True):
             out[k].append(v)
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string() if decode else pa.binary())
     columns = [pa.array(v, t) for v, t in zip(out.values(), kinds, strict=True)]
     return pa.table([docs.column("id"), *columns, *docs.columns[3:]], ["id", *out, *docs.column_names[3:]])
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = (), decode: bool = False) -> DataFrame:
     """Columns `key`, `n_bytes`, `n_removed`, `n_spans` and `kept`, one row for each row of `docs`.
 
     `n_spans` counts the maximal removed runs, and `kept` holds the remaining
-    bytes, joined; a character can be cut apart. Keys are integers. Rows with one key
+    bytes, joined; a character can be cut apart. With `decode` it is a text, and such a
+    character goes as a whole. Keys are integers. Rows with one key
     count as documents of their own, in the order of their texts; of rows that are
     equal in both, one keeps its text. Rows with a null key are documents as well and
     come after all others, in a fixed order. A null text counts as empty. The columns
@@ -403,7 +404,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     by_block = keyed.groupBy("block")
     runs = by_block.cogroup(repeated.groupBy("block")).applyInArrow(_runs(blocks), _RUN)
     removed = runs.groupBy("part").applyInArrow(_merge_part, "block long, spans binary")
-    kind = StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    kind = StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept " + ("string" if decode else "binary"))
     kind = StructType([*kind, *keyed.schema[3:]])
-    out = by_block.cogroup(removed.groupBy("block")).applyInArrow(_cut, kind)
+    out = by_block.cogroup(removed.groupBy("block")).applyInArrow(lambda docs, removed: _cut(docs, removed, decode), kind)
     return out.toDF(key, "n_bytes", "n_removed", "n_spans", "kept", *keep)
