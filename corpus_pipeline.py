@@ -7,7 +7,6 @@ out, and what is left is packed into sequences.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +46,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that appeared before. A character that is cut apart goes as a whole."""
-
-    @F.arrow_udf("string")
-    def decoded(column: pa.Array) -> pa.Array:
-        return pa.array([x.as_py().decode("utf-8", "ignore") for x in column], pa.string())
-
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = repeats.without_repeats(docs.select("doc_id", "text", F.struct("doc_id", *rest).alias("row")), keep=("row",))
-    kept = kept.select("row", decoded("kept").alias("text"))
+    kept = repeats.without_repeats(docs.select("doc_id", "text", F.struct("doc_id", *rest).alias("row")), keep=("row",), decode=True)
+    kept = kept.select("row", F.col("kept").alias("text"))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return kept.select(*({"text": F.col("text"), "n_chars": n_chars}.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
