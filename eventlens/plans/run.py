@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from eventlens.plans import activity, feed, timeline, training, users
+from eventlens.plans import activity, drift, feed, intrusion, timeline, training, users
 from eventlens.session import build_session
 from eventlens.sources.files import write_table
 
@@ -55,6 +55,10 @@ JOBS = {
     "playbook_activity": _parquet(activity.playbook_activity, activity.playbook_rejects),
     "user_activity": _user_activity,
     "user_features": _parquet(users.user_features),
+    "user_features_carried": _parquet(intrusion.user_features_carried),
+    "pass_the_hash_chains": _parquet(intrusion.pass_the_hash_chains),
+    "incident_scope": _parquet(intrusion.incident_scope, feed.feed_rejects),
+    "novelty_drift": _parquet(drift.novelty_drift, drift.drift_rejects),
     "apt_process_events": _parquet(timeline.apt_process_events, timeline.apt_process_rejects),
     # Written in time order: each output file holds a contiguous time range.
     "process_event_merge": _parquet(timeline.process_event_merge),
