@@ -1,50 +1,37 @@
 """Exact and approximate k-nearest-neighbour search as Spark jobs.
 
 Rows carry a dense vector column (``array<double>``). The search never forms
-all pairs: both sides are sorted along one projection ``p = x . v`` (the top
-principal direction of the references) and cut into blocks of at most
-``block_rows`` rows by global position, so even many identical vectors spread
-over several blocks. For two rows, ``|p(x) - p(y)| <= ||x - y||``, which
-lets whole blocks be skipped:
+all pairs. The references are cut into cells, each with a bounding box in all
+principal directions (:mod:`eventlens.operators.cells`):
 
-1. **Pass 1.** Each query block is compared with the reference blocks whose
-   projection interval overlaps its own, widened by the largest gap between
-   consecutive reference blocks so that at least one is met. This gives
-   every query a k-th distance bound ``r`` (the whole span if it found fewer
-   than k references).
-2. **Pass 2.** A query with bound ``r`` only needs the reference blocks
-   whose interval meets ``[p - r, p + r]``. Those not compared in pass 1 are
-   compared, each receiving only the queries that need it, and the results
-   are merged.
+1. **Pass 1.** Each query is compared with the references of the few cells
+   whose boxes are nearest. The approximate search stops here.
+2. **Pass 2.** The k-th distance found so far bounds what can still matter:
+   only cells whose boxes come that near are compared.
+
+Equal vectors are searched for once, and of equal references only the first k
+by key can be neighbours, so copies cost nothing beyond their own result rows.
+Busy cells are compared in several tasks, each with at most ``block_rows``
+references and queries on average. A task emits only each query's local top k.
 
-Candidate block pairs come from small per-block summaries joined on a grid of
-projection cells (an equi-join, not a cross join). Each compared block pair
-runs in one task through ``cogroup().applyInPandas``, which computes the
-distances with NumPy and emits only the local top k per query; the global top
-k per query is then a window over at most ``k`` rows per compared block.
 Distances equal up to floating-point rounding count as ties, which go to the
-smaller reference key. The approximate variant stops after pass 1.
+smaller reference key.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from eventlens.operators.cells import bounding_boxes, cell_of, cells_within, fit_tree, nearest_cells, vectors
 from eventlens.operators.remap import global_positions
 from eventlens.session import cut_lineage
 
 DEFAULT_BLOCK_ROWS = 4096
-
-_PAIR_SCHEMA = StructType([
-    StructField("_qid", LongType()), StructField("_rid", LongType()),
-    StructField("dist", DoubleType()), StructField("_dkey", DoubleType()), StructField("_rord", LongType()),
-    StructField("qb", IntegerType()), StructField("rb", IntegerType())])
+#: Cells that pass 1 compares: to bound the exact search, and as the whole approximate search.
+FIRST_CELLS, APPROXIMATE_CELLS = 1, 8
 
 
 def dot(vec: str, weights) -> F.Column:
@@ -57,56 +44,6 @@ def dot(vec: str, weights) -> F.Column:
     return total
 
 
-def top_direction(df: DataFrame, vec: str, dim: int) -> np.ndarray:
-    """Unit eigenvector of the largest eigenvalue of the population
-    covariance of ``vec``; one aggregate pass, a ``dim x dim`` matrix on the
-    driver."""
-    from eventlens.models.pca import covariance
-    _, cov = covariance(df, vec, dim)
-    vals, vecs = np.linalg.eigh(cov)
-    v = vecs[:, int(np.argmax(vals))]
-    if not np.all(np.isfinite(v)) or np.allclose(v, 0):
-        v = np.zeros(dim)
-        v[0] = 1.0
-    return v / np.linalg.norm(v)
-
-
-def _blocks(df: DataFrame, vec: str, order_cols, weights, block_rows: int, id_col: str):
-    """Tag rows with projection ``_p``, a unique id and a block number."""
-    staged = df.withColumn("_p", dot(vec, weights))
-    staged = staged.withColumn("_ord", F.struct(F.col("_p"), *[F.col(c) for c in order_cols]))
-    ranked = global_positions(staged, "_ord", id_col)
-    return ranked.withColumn("_blk", F.floor(F.col(id_col) / block_rows).cast("int")).drop("_ord")
-
-
-def _summaries(blocked: DataFrame, name: str) -> DataFrame:
-    return blocked.groupBy(F.col("_blk").alias(name)).agg(
-        F.min("_p").alias(f"{name}_lo"), F.max("_p").alias(f"{name}_hi"))
-
-
-def _candidate_pairs(qsum: DataFrame, rsum: DataFrame, qbound: DataFrame | None,
-                     origin: float, cell: float, cells: int) -> DataFrame:
-    """(qb, rb) pairs whose intervals come within the query block's bound.
-
-    Intervals are cut into projection cells of width ``cell``; pairs meet
-    through an equi-join on the cell number and are then checked exactly.
-    """
-    q = qsum if qbound is None else qsum.join(qbound, "qb")
-    bound = F.lit(0.0) if qbound is None else F.col("bound")
-    lo = F.col("qb_lo") - bound
-    hi = F.col("qb_hi") + bound
-
-    def cell_of(x):
-        return F.least(F.greatest(F.floor((x - origin) / cell), F.lit(0)), F.lit(cells - 1)).cast("int")
-
-    q = q.select("qb", lo.alias("lo"), hi.alias("hi"),
-                 F.explode(F.sequence(cell_of(lo), cell_of(hi))).alias("_cell"))
-    r = rsum.select("rb", "rb_lo", "rb_hi",
-                    F.explode(F.sequence(cell_of(F.col("rb_lo")), cell_of(F.col("rb_hi")))).alias("_cell"))
-    pairs = q.join(r, "_cell").where((F.col("rb_lo") <= F.col("hi")) & (F.col("rb_hi") >= F.col("lo")))
-    return pairs.select("qb", "rb").distinct()
-
-
 def tie_key(d2: np.ndarray) -> np.ndarray:
     """Squared distances with the mantissa rounded to 40 bits: values that
     differ only by floating-point rounding compare equal, real differences
@@ -115,89 +52,64 @@ def tie_key(d2: np.ndarray) -> np.ndarray:
     return np.ldexp(np.round(m * 2.0 ** 40) / 2.0 ** 40, e)
 
 
-def _local_topk(k: int, exclude_self: bool):
-    _tie_key = tie_key
-
-    def run(_key, qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        names = [f.name for f in _PAIR_SCHEMA.fields]
-        tie_key = _tie_key
-        if qpdf.empty or rpdf.empty:
-            return pd.DataFrame({n: pd.Series(dtype="float64" if n == "dist" else "int64") for n in names})
-        rpdf = rpdf.sort_values("_rord", kind="stable")
-        Q = np.stack(qpdf["vec"].to_numpy()).astype(np.float64)
-        R = np.stack(rpdf["vec"].to_numpy()).astype(np.float64)
-        qids, rids, rord = qpdf["_qid"].to_numpy(), rpdf["_rid"].to_numpy(), rpdf["_rord"].to_numpy()
+def _local_topk(k: int):
+    def run(queries: pa.Table, refs: pa.Table) -> pa.Table:
+        names = ["_qid", "_rid", "_square", "_tie"]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        if not len(queries) or not len(refs):
+            return pa.table([pa.array([], t) for t in kinds], names)
+        refs = refs.sort_by("_rid")
+        Q, R = (vectors(t["_vec"].combine_chunks()) for t in (queries, refs))
+        qids, rids = queries["_qid"].to_numpy(), refs["_rid"].to_numpy()
         rn = np.einsum("ij,ij->i", R, R)
-        take = min(k, R.shape[0])
+        take = min(k, len(R))
         out = []
-        for s in range(0, Q.shape[0], 512):
+        for s in range(0, len(Q), 512):
             q = Q[s:s + 512]
             qn = np.einsum("ij,ij->i", q, q)
             # Squared distances by one matrix product; rounding error is at
             # most a few ulps of |q|^2 + |r|^2, so every reference whose
             # exact distance can reach the k-th lies within ``tol`` of it.
             approx = qn[:, None] + rn[None, :] - 2.0 * (q @ R.T)
-            if exclude_self:
-                approx[qids[s:s + 512, None] == rids[None, :]] = np.inf
             kth = np.partition(approx, take - 1, axis=1)[:, take - 1]
             tol = 1e-9 * (qn + rn.max()) + 1e-12
             rows, cols = np.nonzero(approx <= (kth + tol)[:, None])
             diff = q[rows] - R[cols]
             exact = np.einsum("ij,ij->i", diff, diff)
-            # Distances equal up to rounding noise tie; ties go to the
-            # smaller reference key.
-            dkey = tie_key(exact)
-            order = np.lexsort((rord[cols], dkey, rows))
-            rows, cols, exact, dkey = rows[order], cols[order], exact[order], dkey[order]
-            first = np.searchsorted(rows, rows, side="left")
-            keep = ((np.arange(len(rows)) - first) < take) & np.isfinite(exact)
-            out.append(pd.DataFrame({"_qid": qids[s:s + 512][rows[keep]], "_rid": rids[cols[keep]],
-                                     "dist": np.sqrt(exact[keep]), "_dkey": dkey[keep],
-                                     "_rord": rord[cols[keep]]}))
-        res = pd.concat(out, ignore_index=True)
-        res["qb"] = int(qpdf["qb"].iloc[0])
-        res["rb"] = int(rpdf["rb"].iloc[0])
-        return res[names]
+            tie = tie_key(exact)
+            order = np.lexsort((cols, tie, rows))
+            rows, cols, exact, tie = rows[order], cols[order], exact[order], tie[order]
+            keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < take
+            out.append((qids[s:s + 512][rows[keep]], rids[cols[keep]], exact[keep], tie[keep]))
+        return pa.table([np.concatenate(c) for c in zip(*out, strict=True)], names)
     return run
 
 
-def _compare(qrows: DataFrame, rrows: DataFrame, pairs: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    """Local top k of every query against every reference block paired with
-    its block. Both sides are keyed by the (qb, rb) pair and co-grouped."""
-    q = qrows.join(pairs, "qb").select("qb", "rb", "_qid", "vec")
-    r = rrows.join(pairs, "rb").select("qb", "rb", "_rid", "_rord", "vec")
-    return (q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb"))
-            .applyInPandas(_local_topk(k, exclude_self), _PAIR_SCHEMA))
-
+def _compare(queries: DataFrame, cells: str, points: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Local top k of every query against each part of the cells that it names."""
+    # Named anew, as both sides may stem from the same rows.
+    asked = queries.select("_qid", F.col("_vec").alias("_vec"), F.explode(cells).alias("cell"))
 
-def _query_block_pairs(need: DataFrame, rsum: DataFrame, origin: float, cell: float, cells: int) -> DataFrame:
-    """(query, query block, reference block) for every reference block whose
-    interval meets the query's ``[lo, hi]``; an equi-join on cells."""
-    def cell_of(x):
-        return F.least(F.greatest(F.floor((x - origin) / cell), F.lit(0)), F.lit(cells - 1)).cast("int")
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
 
-    q = need.select("_qid", "qb", "lo", "hi", F.explode(F.sequence(cell_of(F.col("lo")), cell_of(F.col("hi"))))
-                    .alias("_cell"))
-    r = rsum.select("rb", "rb_lo", "rb_hi",
-                    F.explode(F.sequence(cell_of(F.col("rb_lo")), cell_of(F.col("rb_hi")))).alias("_cell"))
-    hits = q.join(r, "_cell").where((F.col("rb_lo") <= F.col("hi")) & (F.col("rb_hi") >= F.col("lo")))
-    return hits.select("_qid", "qb", "rb").distinct()
+    # One row per cell, whose number is bounded.
+    plan = F.broadcast(parts(asked, "packs").join(parts(points, "chunks"), "cell"))
 
+    def spread(rows: DataFrame, key: str, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
+        return rows.join(plan, "cell").select(
+            "cell", key, "_vec", F.pmod(F.hash(key), own_parts).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other_parts) - 1)).alias(other))
 
-def _compare_wanted(qrows: DataFrame, rrows: DataFrame, wanted: DataFrame, k: int,
-                    exclude_self: bool) -> DataFrame:
-    """Like :func:`_compare`, but each query goes only to the reference
-    blocks it needs."""
-    q = qrows.join(wanted.select("_qid", "rb"), "_qid").select("qb", "rb", "_qid", "vec")
-    r = rrows.join(wanted.select("qb", "rb").distinct(), "rb").select("qb", "rb", "_rid", "_rord", "vec")
-    return (q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb"))
-            .applyInPandas(_local_topk(k, exclude_self), _PAIR_SCHEMA))
+    groups = ["cell", "pack", "chunk"]
+    left = spread(asked, "_qid", "pack", "packs", "chunk", "chunks").groupBy(*groups)
+    right = spread(points, "_rid", "chunk", "chunks", "pack", "packs").groupBy(*groups)
+    return left.cogroup(right).applyInArrow(_local_topk(k), "_qid long, _rid long, _square double, _tie double")
 
 
-def _best(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("_qid").orderBy("_dkey", "_rord")
-    # Compared block pairs are disjoint, so each (query, reference) appears once.
-    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("_qid").orderBy("_tie", "_rid")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def knn(queries: DataFrame, refs: DataFrame, k: int, vec: str, query_keys, ref_keys,
@@ -208,66 +120,48 @@ def knn(queries: DataFrame, refs: DataFrame, k: int, vec: str, query_keys, ref_k
     references). With ``exclude_self`` queries and references are the same
     rows and a row is not its own neighbour. Returns one row per (query,
     neighbour): the query keys, ``ref_<key>`` for each reference key,
-    ``distance`` and ``rank`` (1 = nearest).
+    ``distance`` and ``rank`` (1 = nearest). Rows without a vector are left
+    out; all vectors have one length and finite elements.
     """
     query_keys, ref_keys = list(query_keys), list(ref_keys)
-    # The search runs several small jobs over its inputs: materialize them
-    # once so upstream work is not repeated per job.
-    refs = cut_lineage(refs.select(*ref_keys, vec))
-    queries = refs if exclude_self else cut_lineage(queries.select(*query_keys, vec))
-    probe = refs.select(F.size(vec)).first()
-    if probe is None:  # nothing to find: no neighbours, in the usual columns
-        missing = [F.lit(None).cast(refs.schema[c].dataType).alias(f"ref_{c}") for c in ref_keys]
-        return queries.select(*query_keys, *missing, F.lit(None).cast("double").alias("distance"),
-                              F.lit(None).cast("int").alias("rank")).where(F.lit(False))
-    dim = int(probe[0] or 0)
-    if dim <= 0:
-        raise ValueError("reference rows have empty vectors")
-    weights = top_direction(refs, vec, dim)
-    rb = _blocks(refs, vec, ref_keys, weights, block_rows, "_rid")
-    # Ties in distance go to the smaller reference key: rank the keys.
-    rb = global_positions(rb.withColumn("_key", F.struct(*[F.col(c) for c in ref_keys])), "_key", "_rord")
-    rb = rb.drop("_key").cache()
-    qb = rb if exclude_self else _blocks(queries, vec, query_keys, weights, block_rows, "_qid").cache()
-    rrows = rb.select(F.col("_rid"), F.col("_rord"), F.col("_blk").alias("rb"), F.col(vec).alias("vec"))
-    qsrc = rb.withColumnRenamed("_rid", "_qid") if exclude_self else qb
-    qrows = qsrc.select("_qid", F.col("_blk").alias("qb"), F.col(vec).alias("vec"))
-    rsum = _summaries(rb, "rb").cache()
-    qsum = _summaries(qsrc, "qb").cache()
-    # Reference blocks tile the projection axis in order; the widest gap
-    # between consecutive blocks is the most a query interval must grow to
-    # meet one.
-    gaps = rsum.withColumn("_gap", F.col("rb_lo") - F.lag("rb_hi").over(Window.orderBy("rb")))
-    span = gaps.agg(F.min("rb_lo"), F.max("rb_hi"), F.count(F.lit(1)), F.max("_gap")).first()
-    origin, top, nblocks = float(span[0]), float(span[1]), int(span[2])
-    widest = max(float(span[3] or 0.0), 0.0)
-    cells = max(1, nblocks)
-    cell = max((top - origin) / cells, 1e-12)
-
-    # Pass 1: each query block meets at least one reference block: its
-    # interval grows by the widest gap and is pulled into the reference span.
-    reach = (qsum.select("qb", F.least(F.col("qb_lo") - widest, F.lit(top)).alias("qb_lo"),
-                         F.greatest(F.col("qb_hi") + widest, F.lit(origin)).alias("qb_hi")))
-    pass1 = _candidate_pairs(reach, rsum, None, origin, cell, cells).cache()
-    first = _compare(qrows, rrows, pass1, k, exclude_self).cache()
-    found = first
+    names = [f"ref_{c}" for c in ref_keys]
+
+    def rows(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.where(F.col(vec).isNotNull()).select(*keys, F.col(vec).alias("_vec"))
+
+    refs = rows(refs, ref_keys).withColumn("_key", F.struct(*ref_keys))
+    refs = global_positions(refs, "_key", "_rid").drop("_key")
+    sought = refs if exclude_self else cut_lineage(rows(queries, query_keys))
+    # A row may find itself, so it asks for one neighbour more.
+    wanted = k + exclude_self
+    copies = F.row_number().over(Window.partitionBy("_vec").orderBy("_rid"))
+    points = cut_lineage(refs.select("_rid", "_vec").withColumn("_copy", copies).where(F.col("_copy") <= wanted).drop("_copy"))
+    count = points.count()
+    if not count:  # nothing to find: no neighbours, in the usual columns
+        missing = [F.lit(None).cast(refs.schema[c].dataType).alias(n) for c, n in zip(ref_keys, names, strict=True)]
+        return sought.select(*query_keys, *missing, F.lit(None).cast("double").alias("distance"),
+                             F.lit(None).cast("int").alias("rank")).where(F.lit(False))
+    tree = fit_tree(points, "_vec", count, block_rows)
+    boxes = bounding_boxes(points, "_vec", tree)
+    points = points.withColumn("cell", cell_of("_vec", tree))
+    first = nearest_cells("_vec", boxes, FIRST_CELLS if exact else APPROXIMATE_CELLS)
+    asked = cut_lineage(sought.select("_vec").distinct().select(F.monotonically_increasing_id().alias("_qid"), "_vec", first.alias("_first")))
+    best = _best(_compare(asked, "_first", points, wanted, block_rows), wanted)
     if exact:
-        # Pass 2, per query: a query whose k-th distance so far is r needs
-        # only the reference blocks whose interval meets [p - r, p + r].
-        best1 = _best(first, k)
-        counts = best1.groupBy("_qid").agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("_r"))
-        everything = (top - origin) + 1.0
-        radius = F.when(F.coalesce(F.col("_n"), F.lit(0)) < k, F.lit(everything)).otherwise(F.col("_r"))
-        need = (qsrc.select("_qid", F.col("_blk").alias("qb"), "_p").join(counts, "_qid", "left")
-                .select("_qid", "qb", (F.col("_p") - radius).alias("lo"), (F.col("_p") + radius).alias("hi")))
-        wanted = _query_block_pairs(need, rsum, origin, cell, cells).join(pass1, ["qb", "rb"], "left_anti")
-        found = first.unionByName(_compare_wanted(qrows, rrows, wanted, k, exclude_self))
-    best = _best(found, k)
-    qkeys = qsrc.select(F.col("_qid"), *query_keys)
-    rkeys = rb.select(F.col("_rid"), *[F.col(c).alias(f"ref_{c}") for c in ref_keys])
-    return (best.join(qkeys, "_qid").join(rkeys, "_rid")
-            .select(*query_keys, *[f"ref_{c}" for c in ref_keys],
-                    F.col("dist").alias("distance"), F.col("rank").cast("int")))
+        best = cut_lineage(best)
+        reach = best.where(F.col("rank") == wanted).select("_qid", F.col("_tie").alias("_reach"))
+        near = cells_within("_vec", "_reach", boxes, wanted)
+        further = asked.join(reach, "_qid", "left").select("_qid", "_vec", F.array_except(near, "_first").alias("_further"))
+        further = cut_lineage(further.where(F.size("_further") > 0))
+        best = _best(best.drop("rank").unionByName(_compare(further, "_further", points, wanted, block_rows)), wanted)
+    keys = refs.select("_rid", *[F.col(c).alias(n) for c, n in zip(ref_keys, names, strict=True)])
+    found = F.struct("rank", "_rid", F.sqrt("_square").alias("distance"), *names)
+    near = best.join(keys, "_rid").groupBy("_qid").agg(F.array_sort(F.collect_list(found)).alias("_near"))
+    near = asked.select("_qid", F.col("_vec").alias("_vec")).join(near, "_qid").drop("_qid")
+    others = F.filter("_near", lambda x: x["_rid"] != F.col("_rid")) if exclude_self else F.col("_near")
+    placed = sought.join(near, "_vec").select(*query_keys, F.posexplode(F.slice(others, 1, k)).alias("_place", "_one"))
+    return placed.select(*query_keys, *[F.col("_one")[n].alias(n) for n in names],
+                         F.col("_one")["distance"].alias("distance"), (F.col("_place") + 1).alias("rank"))
 
 
 def majority_vote(neighbours: DataFrame, keys, label: str = "ref_label") -> DataFrame:
@@ -276,7 +170,3 @@ def majority_vote(neighbours: DataFrame, keys, label: str = "ref_label") -> Data
         F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_ones"))
     return votes.select(*keys, F.when(F.col("_ones") * 2 > F.col("_n"), F.lit(1)).otherwise(F.lit(0))
                         .cast("int").alias("prediction"))
-
-
-def block_count(rows: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
-    return max(1, math.ceil(rows / block_rows))

@@ -205,8 +205,8 @@ def knn_predict(spark: SparkSession, data_dir: str, k: int = 3, hosts=TARGET_HOS
 
 
 def approx_knn_predict(spark: SparkSession, data_dir: str, k: int = 3, hosts=TARGET_HOSTS) -> DataFrame:
-    """The same vote with neighbours from the overlapping projection blocks
-    only (one pass, no exactness pass)."""
+    """The same vote with neighbours from the nearest cells only (one
+    pass, no exactness pass)."""
     return _knn_prediction(spark, data_dir, exact=False, k=k, hosts=hosts)
 
 
