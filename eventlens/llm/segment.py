@@ -11,14 +11,15 @@ No piece reaches from one word into the next, so the lattice falls apart into th
 of the words, and each distinct word is built once for many texts.
 
 A text is preceded by a blank, as in SentencePiece. Characters without a piece are
-written as bytes. Words beyond 64 bytes are cut there, between characters. A file
-that stores merge ranks has no probabilities; its pieces are weighted by Zipf's law.
+written as bytes. Words may have any length: between two places that no piece spans,
+the lattice is summed on its own. A file that stores merge ranks has no probabilities; its pieces are weighted by Zipf's law.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.text import Texts, chunks, powers
 
-LONGEST_WORD = 64
 _FILTER_BITS = 20
 
 
@@ -114,18 +114,23 @@ class Lattice:
             edges.append((some, some + 1, vocabulary.byte_ids[data[at[some]]], np.full(len(some), vocabulary.byte_score)))
         start, end, piece, score = (np.concatenate(x) for x in zip(*edges, strict=True))
 
-        # Backwards: what all ways from a node to its word's end weigh together.
-        weight = np.where(left == 0, 0.0, -np.inf)
-        order = np.argsort((left[start] * nodes + start) * 128 + end - start)
+        # Backwards: what all ways from a node to the next place that every way passes weigh together.
+        passed = np.cumsum(np.bincount(start + 1, minlength=nodes) - np.bincount(end, minlength=nodes)) == 0
+        places = np.append(np.flatnonzero(passed), nodes)
+        ahead = places[np.searchsorted(places, np.arange(nodes), "right")] - np.arange(nodes)
+        weight, onward = np.full(nodes, -np.inf), np.where(passed, 0.0, -np.inf)
+        order = np.argsort((ahead[start] * nodes + start) * 128 + end - start)
         start, end, piece, score = start[order], end[order], piece[order], score[order]
-        cuts = np.searchsorted(left[start], np.arange(1, int(size.max(initial=0)) + 2))
+        cuts = np.searchsorted(ahead[start], np.arange(1, int(ahead.max(initial=0)) + 2))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if a < b:
                 own = start[a:b]
                 new = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                weight[own[new]] = np.logaddexp.reduceat(score[a:b] + weight[end[a:b]], new)
+                weight[own[new]] = np.logaddexp.reduceat(score[a:b] + onward[end[a:b]], new)
+                inner = own[new][~passed[own[new]]]
+                onward[inner] = weight[inner]
         with np.errstate(invalid="ignore"):
-            chance = score + weight[end] - weight[start]
+            chance = score + onward[end] - weight[start]
         chance[np.isnan(chance)] = -np.inf
         order = np.argsort(start * 128 + 127 - (end - start))
         start, end, piece, chance = start[order], end[order], piece[order], chance[order]
@@ -226,17 +231,6 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins[texts.offsets] = True
     starts = np.flatnonzero(begins[:-1])
     ends = np.append(starts[1:], len(texts.data))
-    long = np.flatnonzero(ends - starts > LONGEST_WORD)
-    if len(long):
-        more = []
-        for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
-            while b - a > LONGEST_WORD:
-                a += LONGEST_WORD
-                while texts.data[a] & 0xC0 == 0x80:
-                    a -= 1
-                more.append(a)
-        starts = np.sort(np.concatenate([starts, more]))
-        ends = np.append(starts[1:], len(texts.data))
     return starts, ends, np.searchsorted(starts, texts.offsets)
 
 
@@ -245,18 +239,20 @@ def encode(docs: DataFrame, model_file: str, count: int = 2, key: str = "doc_id"
 
     The noise depends on the seed and the key alone, so a row gets the same samples
     in any run and on any executor. A null or empty text is one blank."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+    # Its fields alone are broadcast, since executors may lack this class.
+    fields = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary(model_file)))
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(key, F.lit(seed)).alias("noise"), F.coalesce(text, F.lit("")).alias("text"))
     kind = f"id {rows.schema['id'].dataType.simpleString()}, sample int, pieces array<int>, log_prob double, log_inclusion double"
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = SimpleNamespace(**fields.value)
         for batch in batches:
             for a, b in chunks(batch.column(2)):
                 column = pc.binary_join_element_wise(pa.scalar(" ", batch.column(2).type), batch.column(2)[a:b], pa.scalar("", batch.column(2).type))
                 texts = Texts.of(column)
                 starts, ends, first = _words(texts)
                 _, at, row = np.unique(texts.spans(starts, ends), return_index=True, return_inverse=True)
-                lattice, node = Lattice.of(texts, starts[at], ends[at], vocabulary.value)
+                lattice, node = Lattice.of(texts, starts[at], ends[at], vocabulary)
                 nodes = node[row]
                 owner, number, pieces, scores = [], [], [], []
                 for i, noise in enumerate(batch.column(1)[a:b].to_pylist()):

@@ -42,14 +42,14 @@ _LOWER_CODE = _BYTE_CODE.copy()
 _LOWER_CODE[65:91] = _BYTE_CODE[97:123]
 
 
-class _Cache(dict):
+class Cache(dict):
     """A cache that stays behind when Spark ships a function that uses it."""
 
     def __reduce__(self):
-        return _Cache, ()
+        return Cache, ()
 
 
-_powers = _Cache()
+_powers = Cache()
 
 
 def powers(n: int, inverse: bool = False) -> np.ndarray:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import mmap
 import string
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.text import Cache
 from eventlens.session import scratch_path
 
 SEED = 42  # of Spark's xxhash64
@@ -96,9 +96,13 @@ class Rules:
         return found.tolist()
 
 
-@lru_cache(maxsize=4)
+_files = Cache()
+
+
 def _opened(name: str) -> Rules:
-    return Rules(SparkFiles.get(name))
+    if name not in _files:
+        _files[name] = Rules(SparkFiles.get(name))
+    return _files[name]
 
 
 def judge(url: Column, file: str, otherwise: str = "allow") -> Column:

@@ -1,6 +1,8 @@
 """URL rules, chat formatting, fingerprints, packing and segmentation."""
 
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -95,6 +97,7 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(docs.limit(0), "n").collect() == []
 
 
+ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 needs_model = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the vocabulary")
 
@@ -124,3 +127,48 @@ def test_samples_follow_the_model():
         total[tuple(ids.tolist())] = (n + np.exp(-q) / len(drawn), np.exp(p))
     likely = [n for n, p in total.values() if p > 0.01]
     assert len(likely) == 3 and all(abs(n - 1) < 0.05 for n in likely)
+
+
+@needs_model
+@pytest.mark.parametrize("text", ["https://example.com/" + "some-long-path/and/more_" * 30, "語言模型的文字沒有空格" * 40, "ab" * 5000])
+def test_long_words_are_one_lattice(documents, text):
+    """Probabilities equal those of a plain sum over the whole word, wherever pieces begin and end."""
+    vocabulary = segment.Vocabulary(MODEL)
+    data = b" " + text.encode()
+    score = {vocabulary.pieces[i]: s for _, _, ids, scores in vocabulary.by_size.values() for i, s in zip(ids.tolist(), scores.tolist())}
+    total = np.append(np.full(len(data), -np.inf), 0.0)
+    at = len(data)
+    for character in reversed(" " + text):
+        width = len(character.encode())
+        at -= width
+        ways = [score[data[at : at + n]] + total[at + n] for n in vocabulary.by_size if at + n <= len(data) and data[at : at + n] in score]
+        if data[at : at + width] not in score:
+            ways.append(width * vocabulary.byte_score + total[at + width])
+        total[at] = np.logaddexp.reduce(ways)
+    for r in segment.encode(documents([(1, text)]), MODEL, count=3).collect():
+        assert segment.decode(r.pieces, vocabulary) == text
+        plain = sum(score.get(vocabulary.pieces[i], vocabulary.byte_score) for i in r.pieces)
+        assert abs(r.log_prob - (plain - total[0])) < 1e-6 * len(data)
+
+
+def test_functions_reach_workers_without_this_package(tmp_path):
+    """URL rules, segmentation and chat windows run where only the driver can import the package."""
+    script = f"""
+import sys
+sys.path.insert(0, {ROOT!r})
+from pyspark.sql import functions as F
+from eventlens.llm import chat, segment, urls
+from eventlens.session import build_session
+spark = build_session("local[2]", extra={{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+name = urls.publish(spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string"))
+pages = spark.createDataFrame([("http://a.com/",)], "url string")
+assert pages.select(urls.judge(F.col("url"), name).alias("j")).first().j.verdict == "block"
+turns = spark.createDataFrame([(1, 0, "user", "hello")], "conv_id long, turn int, role string, text string")
+assert chat.format_conversations(turns).count() == 1
+if {os.path.exists(MODEL)}:
+    assert segment.encode(turns.select(F.col("conv_id").alias("doc_id"), "text"), {MODEL!r}).count() == 2
+"""
+    (tmp_path / "job.py").write_text(script)
+    place = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "job.py"], cwd=tmp_path, env=place, capture_output=True, text=True, timeout=200)
+    assert done.returncode == 0, done.stderr[-3000:]
