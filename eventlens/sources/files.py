@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Most rows of a compressed text file. One task reads such a file from end to end.
+COMPRESSED_ROWS = 100_000
+
+
 def quoted(name: str) -> str:
     """A column's name as Spark reads it in expressions, dots and all."""
     return f"`{name.replace('`', '``')}`"
@@ -70,10 +74,14 @@ def read_csv_logs(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True,
-                single_file: bool = False, mode: str = "errorifexists", files: int | None = None) -> str:
+                single_file: bool = False, mode: str = "errorifexists", files: int | None = None,
+                compression: str | None = None) -> str:
     """Write a table in parallel; ``single_file`` funnels it through one task
     and ``files`` spreads it round-robin over that many writer tasks.
 
+    ``compression`` names a codec, such as ``gzip``. A compressed text format
+    then goes to files of at most ``COMPRESSED_ROWS`` rows, unless one file is asked for.
+
     CSV is written with a header (unless ``header=False``), quotes escaped by
     doubling, empty strings quoted so they stay distinct from null, leading
     and trailing blanks kept, and no index column.
@@ -83,6 +91,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
     elif files:
         df = df.repartition(files)
     writer = df.write.mode(mode)
+    if compression:
+        writer = writer.option("compression", compression)
+        if fmt in ("csv", "json", "text") and not single_file:
+            writer = writer.option("maxRecordsPerFile", COMPRESSED_ROWS)
     if fmt == "csv":
         (writer.option("header", "true" if header else "false")
          .option("escape", '"')

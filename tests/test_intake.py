@@ -2,6 +2,9 @@
 
 import json
 
+import pytest
+
+from eventlens.sources import files
 from eventlens.sources.intake import csv_layout, json_layout, land_log
 
 LINES = [
@@ -43,3 +46,14 @@ def test_csv_numbers_must_print_as_they_stand(spark, tmp_path):
     land_log(spark, str(tmp_path / "log.csv"), str(tmp_path / "landed"), "csv")
     assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "landed")).collect()) == [
         (-5, "7", "1", None, None, 'x, "y"\nz'), (1, "007", "+1", None, 1, "")]
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_compressed_exports_land_whole(spark, tmp_path, monkeypatch, fmt):
+    monkeypatch.setattr(files, "COMPRESSED_ROWS", 40)
+    rows = spark.range(0, 100, 1, 1).selectExpr("id as n", "concat('row, ', id) as text")
+    files.write_table(rows, str(tmp_path / "log"), fmt=fmt, compression="gzip")
+    assert len(list((tmp_path / "log").glob("part-*.gz"))) == 3
+    found = land_log(spark, str(tmp_path / "log"), str(tmp_path / "landed"), fmt)
+    assert layout(found) == {"n": ("bigint", 100), "text": ("string", 100)}
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "landed")).collect())) == [(i, f"row, {i}") for i in range(100)]
