@@ -42,14 +42,28 @@ def _updater(width: int, bucket_seconds: int, bounded: bool):
     # workers by value and needs no package installed there.
     columns = list(_CELL_COLUMNS)
 
-    def _pack(cells: pd.DataFrame) -> bytes:
+    def _pack(cells: np.ndarray) -> bytes:
         buf = io.BytesIO()
-        np.savez_compressed(buf, **{c: cells[c].to_numpy(np.int64) for c in columns})
+        np.savez_compressed(buf, **dict(zip(columns, cells)))
         return buf.getvalue()
 
-    def _unpack(blob: bytes) -> pd.DataFrame:
+    def _unpack(blob: bytes) -> np.ndarray:
         data = np.load(io.BytesIO(blob))
-        return pd.DataFrame({c: data[c] for c in columns})
+        return np.stack([data[c] for c in columns])
+
+    def _summed(cells: np.ndarray) -> np.ndarray:
+        """Cells in order of time, each once, with their counts added up."""
+        cells = cells[:, np.lexsort(cells[-2::-1])]
+        new = np.ones(cells.shape[1], bool)
+        new[1:] = (cells[:-1, 1:] != cells[:-1, :-1]).any(axis=0)
+        first = np.flatnonzero(new)
+        counts = np.add.reduceat(cells[-1], first) if len(first) else cells[-1]
+        return np.vstack([cells[:-1, first], counts])
+
+    def _trailing(at: np.ndarray, n: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Sum of ``n`` over the places from ``start`` to ``end``, both included; ``at`` is in order."""
+        total = np.concatenate([[0], np.cumsum(n)])
+        return total[np.searchsorted(at, end, "right")] - total[np.searchsorted(at, start, "left")]
 
     def update(key, batches, state):
         host, bucket = key
@@ -57,16 +71,16 @@ def _updater(width: int, bucket_seconds: int, bounded: bool):
             # The watermark passed the end of this bucket: no row can reach it.
             state.remove()
             return iter([])
-        new = pd.concat(list(batches), ignore_index=True)
+        # Many keys hold few rows, so the cells are plain arrays: building data frames would take most of the time.
+        found = []
+        for rows in batches:
+            known = ~rows["is_malicious"].isna().to_numpy()
+            found.append(np.stack([rows[c].to_numpy()[known].astype(np.int64) for c in columns[:-1]] + [np.ones(known.sum(), np.int64)]))
+        cells = new = _summed(np.concatenate(found, axis=1))
         version = 0
-        cells = pd.DataFrame({c: pd.Series(dtype="int64") for c in columns})
         if state.exists:
             blob, version = state.get
-            cells = _unpack(blob)
-        new = new.groupby(["time", "event_id", "is_malicious", "owned"], as_index=False).size()
-        new = new.rename(columns={"size": "n"}).astype("int64")
-        cells = (pd.concat([cells, new], ignore_index=True)
-                 .groupby(["time", "event_id", "is_malicious", "owned"], as_index=False)["n"].sum())
+            cells = _summed(np.concatenate([_unpack(blob), new], axis=1))
         version += 1
         state.update((_pack(cells), version))
         if bounded:
@@ -76,33 +90,23 @@ def _updater(width: int, bucket_seconds: int, bounded: bool):
             state.setTimeoutTimestamp(max(end_ms, state.getCurrentWatermarkMs() + 1))
         # Output rows touched: owned cells whose window [t - width, t] holds
         # a second that changed in this batch.
-        changed = np.unique(new["time"].to_numpy())
-        owned = cells[cells["owned"] == 1]
-        t = owned["time"].to_numpy()
-        lo = np.searchsorted(changed, t - width, side="left")
-        hi = np.searchsorted(changed, t, side="right")
-        touched = owned[hi > lo]
-        if touched.empty:
+        time, event, label, owned, n = cells
+        changed = new[0]
+        touched = np.searchsorted(changed, time, "right") > np.searchsorted(changed, time - width, "left")
+        touched &= owned == 1
+        if not touched.any():
             return iter([])
-        all_t = cells["time"].to_numpy()
-        order = np.argsort(all_t, kind="stable")
-        st, sn = all_t[order], cells["n"].to_numpy()[order]
-        csum = np.concatenate([[0], np.cumsum(sn)])
-        tt = touched["time"].to_numpy()
-        total = csum[np.searchsorted(st, tt, "right")] - csum[np.searchsorted(st, tt - width, "left")]
-        per = np.empty(len(touched), dtype=np.int64)
-        for eid, idx in touched.groupby("event_id").indices.items():
-            sel = cells["event_id"].to_numpy() == eid
-            et = np.sort(all_t[sel], kind="stable")
-            en = cells["n"].to_numpy()[sel][np.argsort(all_t[sel], kind="stable")]
-            ecs = np.concatenate([[0], np.cumsum(en)])
-            q = tt[idx]
-            per[idx] = ecs[np.searchsorted(et, q, "right")] - ecs[np.searchsorted(et, q - width, "left")]
-        out = pd.DataFrame({"time": tt, "host": host, "event_id": touched["event_id"].to_numpy().astype("int32"),
-                            "is_malicious": touched["is_malicious"].to_numpy().astype("int32"),
-                            "total_events": total.astype("int64"), "total_per_event": per,
+        # One line of places for all events: each has a stretch of its own, longer than the times and a window.
+        kind = np.unique(event, return_inverse=True)[1]
+        place = kind * (time[-1] - time[0] + width + 1) + (time - time[0] + width)
+        order = np.argsort(place, kind="stable")
+        t, p = time[touched], place[touched]
+        out = pd.DataFrame({"time": t, "host": host, "event_id": event[touched].astype("int32"),
+                            "is_malicious": label[touched].astype("int32"),
+                            "total_events": _trailing(time, n, t - width, t),
+                            "total_per_event": _trailing(place[order], n[order], p - width, p),
                             "version": np.int64(version)})
-        return iter([out.drop_duplicates(["time", "event_id", "is_malicious"])])
+        return iter([out])
     return update
 
 

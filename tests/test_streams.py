@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+import time
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 import pytest
@@ -98,3 +100,23 @@ def test_alert_rates_with_late_messages_and_restart(spark):
     assert_same_rows(latest_rates(spark, f"{work}/sink"), streams.ALERT_RATE_BY_HOST_SQL, data)
     assert latest_rates(spark, f"{work}/sink").selectExpr("sum(alerts)").first()[0] == feed.batch_alerts(spark, data).count()
     assert spark.read.parquet(f"{work}/sink/rejects").count() == feed.feed_rejects(spark, data).count()
+
+
+def test_a_key_with_few_rows_costs_little():
+    from eventlens.streaming.activity import _updater
+
+    class State:
+        exists, hasTimedOut = False, False
+
+        def update(self, value):
+            self.value = value
+
+    rows = pd.DataFrame({"time": [5, 5, 9, 2000], "event_id": [1, 1, 3, 1], "is_malicious": 0, "owned": [1, 1, 1, 1]})
+    update, seconds = _updater(1800, 21600, False), []
+    for _ in range(5):
+        start = time.perf_counter()
+        for _ in range(20):
+            found = next(update(("h", 0), iter([rows]), State()))
+        seconds.append(time.perf_counter() - start)
+    assert found[["time", "event_id", "total_events", "total_per_event"]].values.tolist() == [[5, 1, 2, 2], [9, 3, 3, 1], [2000, 1, 1, 1]]
+    assert min(seconds) / 20 < 0.005
