@@ -1,9 +1,10 @@
 """Preparation, metrics, neighbours, oversampling and novelty detection."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from eventlens.models import evaluate
+from eventlens.models import classifiers, evaluate
 from eventlens.models.novelty import fit_one_class
 from eventlens.models.oversample import smote
 from eventlens.models.prepare import min_max_scale, split, standardize, stratified_split
@@ -127,3 +128,8 @@ def test_one_class_flags_about_nu(spark):
     assert 0.02 <= share <= 0.1
     flags = [r.prediction for r in model.transform(far).collect()]
     assert flags == [-1, 1]
+
+
+@pytest.mark.parametrize("kind", ["tree", "forest"])
+def test_deep_trees_are_not_sent_along_with_every_pass(spark, kind):
+    assert classifiers.estimator(kind, rows=10, dim=2).getCacheNodeIds()
