@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from eventlens.plans import training
+from eventlens.plans import activity, training
 from helpers import sf_dir
 
 
@@ -37,3 +37,11 @@ def test_saved_model_predicts_the_same(spark, tmp_path):
     a = pipeline.transform(rows).select("time", "host", "is_malicious", "prediction").orderBy("time", "host", "is_malicious").collect()
     b = PipelineModel.load(path).transform(rows).select("time", "host", "is_malicious", "prediction").orderBy("time", "host", "is_malicious").collect()
     assert a == b
+
+
+def test_the_logs_are_turned_into_features_once(spark, monkeypatch):
+    read, calls = activity.canonical_events, []
+    monkeypatch.setattr(activity, "canonical_events", lambda *given: calls.append(given) or read(*given))
+    rows = training.model_save_load(spark, sf_dir("sf0.001")).collect()
+    assert len(calls) == 1
+    assert rows and all(r.before == r.after for r in rows)
