@@ -1,6 +1,7 @@
 """Kernel models: saved with their pipelines, and judged as attack detectors."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -120,3 +121,12 @@ def test_component_outliers_and_capture_novelty(spark):
 def test_the_trained_model_raises_alerts_on_the_stream(spark):
     alerts = streams.stream_feature_scoring_model(spark, sf_dir("sf0.001"))
     assert alerts.columns == ["time", "host", "message"] and alerts.count() > 0
+
+
+def test_mapped_features_are_scaled_cosines():
+    x = np.random.default_rng(6).normal(size=(1000, 3)) * 50
+    fmap = fourier_map(3, 0.5, components=64)
+    W, b = np.reshape(fmap["frequencies"], (64, 3)), np.array(fmap["phases"])
+    got = fourier_features(**fmap)(pd.Series(list(x)))
+    assert np.abs(got - np.sqrt(2 / 64) * np.cos(x @ W.T + b)).max() < 1e-12
+    assert fourier_features(**fmap)(pd.Series([], dtype=object)).shape == (0, 64)
